@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.marketplace import Marketplace
-from souk.plans import analyses, dashboards, star
+from souk.plans import analyses, dashboards, rfm, star
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
@@ -164,3 +164,29 @@ def kpi_measures_by_state_month(spark: SparkSession, tables_dir: str) -> DataFra
 def kpi_measures_by_seller_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return dashboards.kpi_measures_by_seller_state(m.fact_orders, m.items, m.sellers)
+
+
+# --------------------------------------------------------------------- RFM
+
+def customer_rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.customer_rfm_base(_m(spark, tables_dir).fact_orders)
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_scores(customer_rfm_base(spark, tables_dir))
+
+
+def rfm_scores_recent_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_scores(customer_rfm_base(spark, tables_dir), recent_is_best=True)
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segments(rfm_scores(spark, tables_dir))
+
+
+def rfm_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segment_summary(rfm_segments(spark, tables_dir))
+
+
+def rfm_segment_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segment_leaders(rfm_segment_summary(spark, tables_dir))
