@@ -86,7 +86,12 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
     No row is filtered, so an order re-sent with another status keeps both rows.
     """
-    base = dedup_rows(raw.select("order_id", "customer_id", "order_status", *_ORDER_TIMES))
+    return clean_order_rows(dedup_rows(raw.select("order_id", "customer_id", "order_status",
+                                                  *_ORDER_TIMES)))
+
+
+def clean_order_rows(base: DataFrame) -> DataFrame:
+    """``clean_orders`` without the repeat removal, row by row."""
     typed = base.select("order_id", "customer_id",
                         normalize_code("order_status", "lower").alias("order_status"),
                         *[parse_timestamp(c).alias(c) for c in _ORDER_TIMES])
@@ -98,8 +103,13 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
     freight_percentage is freight / price as a fraction, NULL at price 0.
     """
-    base = dedup_rows(raw.select("order_id", "order_item_id", "product_id", "seller_id",
-                                 "shipping_limit_date", "price", "freight_value"))
+    return clean_item_rows(dedup_rows(raw.select(
+        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+        "freight_value")))
+
+
+def clean_item_rows(base: DataFrame) -> DataFrame:
+    """``clean_order_items`` without the repeat removal, row by row."""
     typed = base.select("order_id", "order_item_id", "product_id", "seller_id",
                         parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
                         parse_money("price").alias("price"),
@@ -116,8 +126,13 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Payments: lower-case type, keep non-NULL values >= 0, flag instalment plans."""
-    base = dedup_rows(raw.select("order_id", "payment_sequential", "payment_type",
-                                 "payment_installments", "payment_value"))
+    return clean_payment_rows(dedup_rows(raw.select(
+        "order_id", "payment_sequential", "payment_type", "payment_installments",
+        "payment_value")))
+
+
+def clean_payment_rows(base: DataFrame) -> DataFrame:
+    """``clean_payments`` without the repeat removal, row by row."""
     typed = base.select("order_id", "payment_sequential",
                         normalize_code("payment_type", "lower").alias("payment_type"),
                         "payment_installments",

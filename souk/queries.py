@@ -9,8 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.learning import features, models
 from souk.marketplace import Marketplace
-from souk.plans import analyses, dashboards, rfm, star
+from souk.operators import approx, quality
+from souk.plans import analyses, dashboards, insights, jobs, rfm, star, warehouse
+from souk.schemas import CLEAN_SCHEMAS, EXPECTED_SOURCES
+from souk.session import job_dir
+from souk.sources import files
+
+# The nine raw tables in the order the audit reports them.
+RAW_TABLE_ORDER = ["order_headers", "customers", "order_items", "payments", "reviews",
+                   "products", "product_categories", "sellers", "geolocation"]
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
@@ -190,3 +199,185 @@ def rfm_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_segment_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segment_leaders(rfm_segment_summary(spark, tables_dir))
+
+
+# ---------------------------------------------------------- low-review model
+
+def order_payment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.order_payment_features(_m(spark, tables_dir).fact_payments)
+
+
+def order_basket_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.order_basket_features(_m(spark, tables_dir).fact_items)
+
+
+def low_review_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return features.low_review_dataset(m.fact_orders, m.fact_items, m.fact_payments)
+
+
+def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.label_balance(low_review_dataset(spark, tables_dir))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = features.stratified_split(low_review_dataset(spark, tables_dir))
+    return split.select("order_id", "is_low_review", "split")
+
+
+def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.median_table(low_review_dataset(spark, tables_dir))
+
+
+def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.mode_table(low_review_dataset(spark, tables_dir))
+
+
+def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.scale_table(low_review_dataset(spark, tables_dir))
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.encoding_table(low_review_dataset(spark, tables_dir))
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dataset = low_review_dataset(spark, tables_dir)
+    return features.fit_features(dataset).transform(dataset)
+
+
+def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the balanced logistic regression fitted on every model-table row."""
+    dataset = low_review_dataset(spark, tables_dir)
+    fitted = features.fit_features(dataset)
+    model = models.train_logistic_regression(fitted.transform(dataset))
+    return models.coefficient_table(model, fitted.names, spark)
+
+
+_TRAINED: dict[tuple[str, str], models.TrainedModels] = {}
+
+
+def trained_models(spark: SparkSession, tables_dir: str) -> models.TrainedModels:
+    """Both models trained on the split of ``tables_dir``, fitted once per application."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _TRAINED:
+        split = features.stratified_split(low_review_dataset(spark, tables_dir))
+        _TRAINED[key] = models.train_both(split)
+    return _TRAINED[key]
+
+
+def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trained_models(spark, tables_dir).test_scores[models.FOREST]
+
+
+def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    name, auc = trained_models(spark, tables_dir).best()
+    return spark.createDataFrame([(name, auc)], "model_name string, roc_auc double")
+
+
+def low_review_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predictions(trained_models(spark, tables_dir))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.importance_table(trained_models(spark, tables_dir), spark)
+
+
+def model_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both models' test metrics written as JSON records and read back."""
+    out = job_dir(spark, "model_metrics_json", fresh=True)
+    records = models.metrics_records(trained_models(spark, tables_dir))
+    return files.json_round_trip(records, out)
+
+
+def low_review_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole learned job; outputs land under the shared folder."""
+    return jobs.low_review_model_run(low_review_dataset(spark, tables_dir),
+                                     job_dir(spark, "low_review_model_run", fresh=True))
+
+
+# ------------------------------------------------------------ audits, files
+
+def raw_data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, NULL cells and repeated rows of each of the nine raw tables."""
+    from souk.sources.tables import read_raw_tables
+    raw = read_raw_tables(spark, tables_dir, RAW_TABLE_ORDER)
+    return quality.data_quality_summary(raw)
+
+
+def raw_source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence, rows, columns and column names of the nine expected raw inputs."""
+    return quality.source_inventory(spark, tables_dir, EXPECTED_SOURCES)
+
+
+def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews written as a headed CSV folder and read back with the clean types."""
+    out = job_dir(spark, "clean_csv_round_trip", fresh=True)
+    files.csv_sink(_m(spark, tables_dir).reviews, out)
+    return files.typed_reload(spark, out, CLEAN_SCHEMAS["reviews"])
+
+
+# ------------------------------------------------------------- whole jobs
+
+def clean_marketplace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "clean_marketplace_tables", fresh=True)
+    return warehouse.clean_marketplace_tables(spark, tables_dir, out)
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_dir(spark, "warehouse_refresh", fresh=True)
+    warehouse.clean_marketplace_tables(spark, tables_dir, f"{root}/clean")
+    return warehouse.warehouse_refresh(spark, f"{root}/clean", "souk_warehouse",
+                                       f"{root}/tables")
+
+
+def warehouse_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_dir(spark, "warehouse_layout", fresh=True)
+    warehouse.clean_marketplace_tables(spark, tables_dir, f"{root}/clean")
+    return warehouse.warehouse_layout(spark, f"{root}/clean", "souk_layout", f"{root}/tables")
+
+
+def analysis_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.export_analyses(_m(spark, tables_dir),
+                                     job_dir(spark, "analysis_export", fresh=True))
+
+
+def rfm_segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.rfm_segmentation_run(_m(spark, tables_dir),
+                                          job_dir(spark, "rfm_segmentation_run", fresh=True))
+
+
+# --------------------------------------------------------------- findings
+
+def business_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return insights.business_insights(
+        analyses.monthly_revenue(m.fact_items), analyses.category_performance(m.fact_items),
+        analyses.revenue_by_customer_state(m.fact_orders),
+        analyses.delivery_performance_by_state(m.fact_orders),
+        analyses.review_delay_impact(m.fact_reviews),
+        analyses.low_review_categories(m.fact_items, m.fact_reviews, 100, 20))
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return insights.executive_summary(
+        analyses.executive_kpis(m.fact_orders), analyses.monthly_revenue(m.fact_items),
+        analyses.category_performance(m.fact_items),
+        analyses.revenue_by_customer_state(m.fact_orders),
+        rfm_segment_summary(spark, tables_dir), select_best_model(spark, tables_dir))
+
+
+# ---------------------------------------------------------- approximations
+
+def approx_unique_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_unique_customers_by_state(_m(spark, tables_dir).fact_orders)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_delivery_time_quantiles(_m(spark, tables_dir).fact_orders)
+
+
+def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_medians(low_review_dataset(spark, tables_dir),
+                                 features.NUMERIC_FEATURES)

@@ -15,6 +15,7 @@ NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
              "nan", "null"]
 
 _BOM = "\ufeff"
+_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _csv_reader(spark: SparkSession, multiline: bool):
@@ -54,7 +55,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("quote", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "")
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("timestampNTZFormat", _TS_FORMAT)
+     .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def typed_reload(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -63,7 +65,7 @@ def typed_reload(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     Empty text reads back as NULL.
     """
     df = (_csv_reader(spark, True).schema(schema).option("enforceSchema", False)
-          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]")
+          .option("timestampNTZFormat", _TS_FORMAT).option("dateFormat", "yyyy-MM-dd")
           .option("nullValue", "").csv(path))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
@@ -84,3 +86,9 @@ def optional_scan(spark: SparkSession, path: str, schema: T.StructType,
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def json_round_trip(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as JSON records, replacing earlier output, and read it back typed."""
+    df.write.mode("overwrite").json(path)
+    return df.sparkSession.read.schema(df.schema).json(path).select(*df.columns)
