@@ -157,10 +157,13 @@ def run_item_stream_monthly_revenue(spark: SparkSession, source_dir: str, tables
                                     out_dir: str) -> None:
     """Keep delivered revenue per purchase month current as item files arrive."""
     m = Marketplace(spark, tables_dir)
-    orders = _static(m.orders.select("order_id", "order_status", "order_purchase_timestamp",
-                                     "purchase_year_month"), out_dir, "orders")
+    orders = _static(m.orders, out_dir, "orders")
+    customers = _static(m.customers, out_dir, "customers")
+    products = _static(m.products, out_dir, "products")
+    sellers = _static(m.sellers, out_dir, "sellers")
     raw = file_stream(spark, source_dir, "order_items")
-    facts = analyses.delivered(cleaning.clean_order_items(raw).join(orders, "order_id", "left"))
+    facts = analyses.delivered(star.fact_order_items(cleaning.clean_order_items(raw), orders,
+                                                     customers, products, sellers))
     sums = facts.groupBy("purchase_year_month").agg(
         F.min(F.to_date("order_purchase_timestamp")).alias("month_start_date"),
         F.sum("price").alias("_revenue"), F.sum("freight_value").alias("_freight"),
