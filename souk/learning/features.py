@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.ranking import global_rank
+from souk.operators.totals import attach_totals
 from souk.plans.analyses import delivered
 
 NUMERIC_FEATURES = [
@@ -105,7 +106,7 @@ def label_balance(dataset: DataFrame) -> DataFrame:
 def with_class_weight(df: DataFrame, weight_col: str = "weight") -> DataFrame:
     """Attach the balanced class weight of each row's label (weights from ``df`` itself)."""
     weights = label_balance(df).select("weight_negative", "weight_positive")
-    return df.crossJoin(F.broadcast(weights)).withColumn(
+    return attach_totals(df, weights).withColumn(
         weight_col, F.when(F.col(LABEL) == 1, F.col("weight_positive"))
         .otherwise(F.col("weight_negative"))).drop("weight_negative", "weight_positive")
 

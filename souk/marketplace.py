@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import cleaning
@@ -17,50 +18,70 @@ from souk.sources.tables import read_raw
 
 
 class Marketplace:
-    """Clean tables and facts of one folder of raw extracts."""
+    """Clean tables and facts of one folder of raw extracts.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``cache`` the nine clean tables are persisted (memory, spilling to
+    disk) the first time an action reads them, so a session that runs many
+    reports cleans the raw data once. Lost cached blocks are recomputed from
+    the raw files.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, cache: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.cache = cache
+        self._persisted: list[DataFrame] = []
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.tables_dir, name)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.cache:
+            return df
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop the cached clean tables."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     @cached_property
     def customers(self) -> DataFrame:
-        return cleaning.clean_customers(self.raw("customers"))
+        return self._keep(cleaning.clean_customers(self.raw("customers")))
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return cleaning.clean_sellers(self.raw("sellers"))
+        return self._keep(cleaning.clean_sellers(self.raw("sellers")))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw("order_headers"))
+        return self._keep(cleaning.clean_orders(self.raw("order_headers")))
 
     @cached_property
     def items(self) -> DataFrame:
-        return cleaning.clean_order_items(self.raw("order_items"))
+        return self._keep(cleaning.clean_order_items(self.raw("order_items")))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return cleaning.clean_payments(self.raw("payments"))
+        return self._keep(cleaning.clean_payments(self.raw("payments")))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return cleaning.clean_reviews(self.raw("reviews"))
+        return self._keep(cleaning.clean_reviews(self.raw("reviews")))
 
     @cached_property
     def categories(self) -> DataFrame:
-        return cleaning.clean_product_categories(self.raw("product_categories"))
+        return self._keep(cleaning.clean_product_categories(self.raw("product_categories")))
 
     @cached_property
     def products(self) -> DataFrame:
-        return cleaning.clean_products(self.raw("products"), self.categories)
+        return self._keep(cleaning.clean_products(self.raw("products"), self.categories))
 
     @cached_property
     def geolocation(self) -> DataFrame:
-        return cleaning.clean_geolocation(self.raw("geolocation"))
+        return self._keep(cleaning.clean_geolocation(self.raw("geolocation")))
 
     def clean_tables(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "sellers": self.sellers, "orders": self.orders,

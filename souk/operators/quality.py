@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.operators.totals import attach_totals
 from souk.sources.files import union_all
 
 
@@ -20,7 +21,7 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
     totals = df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(nulls).alias("null_cells"))
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
         F.count(F.lit(1)).alias("_distinct"))
-    return totals.crossJoin(distinct).select(
+    return attach_totals(totals, distinct).select(
         F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),
         F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells"),

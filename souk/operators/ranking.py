@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.operators.totals import attach_totals
 from souk.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
@@ -60,6 +61,6 @@ def tile_of_rank(rank: Column, n: Column, tiles: int = 5) -> Column:
 def add_tiles(df: DataFrame, order: list[Column], tile_col: str, tiles: int = 5) -> DataFrame:
     """Add the ``tiles``-quantile of each row under ``order`` (exact, distributed)."""
     total = df.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = global_rank(df, order, "_r").crossJoin(F.broadcast(total))
+    ranked = attach_totals(global_rank(df, order, "_r"), total)
     return ranked.withColumn(tile_col, tile_of_rank(F.col("_r"), F.col("_n"), tiles)).drop(
         "_r", "_n")

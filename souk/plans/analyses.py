@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.measures import (mean_money, mean_of_integers, money_double,
                                      percentage, round2)
+from souk.operators.totals import attach_totals
 
 def delivered(df: DataFrame) -> DataFrame:
     """Rows whose cleaned status is exactly 'delivered'."""
@@ -147,7 +148,7 @@ def seller_performance(fact_items: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("_orders"), F.count(F.lit(1)).alias("_items"),
         F.sum("price").alias("_revenue"))
     total = rows.agg(F.sum("price").alias("_all"))
-    joined = per_seller.crossJoin(F.broadcast(total))
+    joined = attach_totals(per_seller, total)
     return joined.select(
         "seller_id", F.col("_orders").cast("bigint").alias("delivered_orders"),
         F.col("_items").cast("bigint").alias("items_sold"),
@@ -164,21 +165,31 @@ def low_review_categories(fact_items: DataFrame, fact_reviews: DataFrame,
                           min_orders: int = 100, k: int | None = 20) -> DataFrame:
     """Categories whose delivered item x review rows have the highest low-review share.
 
-    Items are left-joined to reviews on order_id, so an order with n items and
-    m reviews gives n x m rows: total_revenue counts an item once per review
-    and exceeds true revenue when orders have several reviews, and
-    reviewed_orders counts unreviewed orders too. Kept categories have at
-    least ``min_orders`` distinct orders.
+    The measures are those of delivered items left-joined to reviews on
+    order_id: an order with n items and m reviews counts n x m rows, so
+    total_revenue counts an item once per review and exceeds true revenue
+    when orders have several reviews, and reviewed_orders counts unreviewed
+    orders too. The pairs are never built: reviews are reduced to one row
+    per order and items to one row per (order, category), and each sum over
+    pairs is the product of the two sides' counts and sums. A hot order with
+    many items and reviews therefore costs two rows, not n x m. Kept
+    categories have at least ``min_orders`` distinct orders.
     """
-    reviews = fact_reviews.select("order_id", "review_id",
-                                  F.col("review_score").alias("_score"),
-                                  F.col("is_low_review").alias("_low"))
-    joined = delivered(fact_items).select(
-        "order_id", "product_category_name_english", "price").join(reviews, "order_id", "left")
-    agg = joined.groupBy("product_category_name_english").agg(
-        F.countDistinct("order_id").alias("_orders"), F.sum("_score").alias("_score_sum"),
-        F.count("_score").alias("_score_n"), F.sum("_low").alias("_low"),
-        F.count("review_id").alias("_reviews"), F.sum("price").alias("_revenue"))
+    per_order_reviews = fact_reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_m"), F.sum("review_score").alias("_score"),
+        F.count("review_score").alias("_score_n"), F.sum("is_low_review").alias("_low"),
+        F.count("review_id").alias("_ids"))
+    per_order_items = delivered(fact_items).groupBy("order_id", "product_category_name_english").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_price"))
+    pairs = per_order_items.join(per_order_reviews, "order_id", "left")
+    n = F.col("_n")
+    agg = pairs.groupBy("product_category_name_english").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum(n * F.col("_score")).alias("_score_sum"),
+        F.sum(n * F.coalesce("_score_n", F.lit(0))).alias("_score_n"),
+        F.sum(n * F.col("_low")).alias("_low"),
+        F.sum(n * F.coalesce("_ids", F.lit(0))).alias("_reviews"),
+        F.sum(F.col("_price") * F.coalesce("_m", F.lit(1))).alias("_revenue"))
     out = agg.where(F.col("_orders") >= min_orders).select(
         "product_category_name_english",
         F.col("_orders").cast("bigint").alias("reviewed_orders"),
@@ -290,7 +301,7 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
     """
     counts = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders"))
     total = orders.agg(F.count(F.lit(1)).alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
+    return (attach_totals(counts, total)
             .select("order_status", "total_orders",
                     percentage(F.col("total_orders"), F.col("_all")).alias("percentage"))
             .orderBy(F.desc("total_orders"), F.asc_nulls_last("order_status")))

@@ -22,8 +22,24 @@ RAW_TABLE_ORDER = ["order_headers", "customers", "order_items", "payments", "rev
                    "products", "product_categories", "sellers", "geolocation"]
 
 
+_SESSIONS: dict[tuple[str, str], Marketplace] = {}
+
+
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
-    return Marketplace(spark, tables_dir)
+    """The session's marketplace over ``tables_dir``; clean tables are cached once."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _SESSIONS:
+        _SESSIONS[key] = Marketplace(spark, tables_dir, cache=True)
+    return _SESSIONS[key]
+
+
+def release(spark: SparkSession) -> None:
+    """Drop every cached clean table and trained model of this session."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SESSIONS if k[0] == app]:
+        _SESSIONS.pop(key).release()
+    for key in [k for k in _TRAINED if k[0] == app]:
+        _TRAINED.pop(key)
 
 
 # ------------------------------------------------------------------ cleaning

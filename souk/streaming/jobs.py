@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from souk.marketplace import Marketplace
 from souk.operators import cleaning
+from souk.operators.totals import attach_totals
 from souk.plans import analyses, star
 from souk.schemas import RAW_SCHEMAS
 from souk.functions.measures import mean_money, money_double
@@ -92,7 +93,7 @@ def run_order_stream_kpis(spark: SparkSession, source_dir: str, tables_dir: str,
 def order_stream_kpis_result(spark: SparkSession, out_dir: str) -> DataFrame:
     sums = _snapshot(spark, out_dir, "sums")
     orders = _snapshot(spark, out_dir, "orders")
-    joined = sums.crossJoin(orders).withColumn("_score", F.col("_score_sum") / F.col("_score_n"))
+    joined = attach_totals(sums, orders).withColumn("_score", F.col("_score_sum") / F.col("_score_n"))
     return joined.select(*analyses.kpi_columns())
 
 
