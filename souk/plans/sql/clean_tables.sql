@@ -1,7 +1,8 @@
 -- Cleaned marketplace tables and star-schema facts, written for DuckDB over
 -- the raw tables. Each query file in this folder is appended to this WITH
 -- list. Strip = Unicode white space at both ends; money = DECIMAL(18,2);
--- timestamps parse only from 'YYYY-MM-DD[ HH:MM:SS]'; day spans are floored.
+-- timestamps parse only from 'YYYY-MM-DD[ HH:MM:SS]'; day spans are floored. City folding
+-- maps compatibility spaces to ' ', strips accents and drops what is left outside ASCII.
 WITH
 c_orders_typed AS (
   SELECT order_id, customer_id,
@@ -36,7 +37,7 @@ c_customers AS (
   SELECT customer_id, customer_unique_id,
     CASE WHEN try_cast(customer_zip_code_prefix AS DECIMAL(38,6)) = floor(try_cast(customer_zip_code_prefix AS DECIMAL(38,6)))
          THEN CAST(try_cast(customer_zip_code_prefix AS DECIMAL(38,6)) AS BIGINT) END AS customer_zip_code_prefix,
-    regexp_replace(strip_accents(lower(regexp_replace(customer_city, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'))), '[^\x{00}-\x{7f}]', '', 'g') AS customer_city,
+    regexp_replace(strip_accents(regexp_replace(lower(regexp_replace(customer_city, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')), '[\x{a0}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}]', ' ', 'g')), '[^\x{00}-\x{7f}]', '', 'g') AS customer_city,
     upper(regexp_replace(customer_state, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')) AS customer_state
   FROM (SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM customers)
 ),
@@ -44,7 +45,7 @@ c_sellers AS (
   SELECT seller_id,
     CASE WHEN try_cast(seller_zip_code_prefix AS DECIMAL(38,6)) = floor(try_cast(seller_zip_code_prefix AS DECIMAL(38,6)))
          THEN CAST(try_cast(seller_zip_code_prefix AS DECIMAL(38,6)) AS BIGINT) END AS seller_zip_code_prefix,
-    regexp_replace(strip_accents(lower(regexp_replace(seller_city, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'))), '[^\x{00}-\x{7f}]', '', 'g') AS seller_city,
+    regexp_replace(strip_accents(regexp_replace(lower(regexp_replace(seller_city, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')), '[\x{a0}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}]', ' ', 'g')), '[^\x{00}-\x{7f}]', '', 'g') AS seller_city,
     upper(regexp_replace(seller_state, '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')) AS seller_state
   FROM (SELECT DISTINCT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers)
 ),
