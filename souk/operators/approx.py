@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; the error of a
-# single estimate stays well inside three deviations.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (8,192 registers);
+# three deviations stay inside a 5% error.
+DISTINCT_RSD = 0.015
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -20,14 +20,19 @@ QUANTILE_ACCURACY = 10_000
 def approx_unique_customers_by_state(fact_orders: DataFrame) -> DataFrame:
     """Exact delivered orders and estimated distinct people per customer state.
 
-    A NULL person counts as one: the sketch hashes a one-field struct, which
-    is never NULL itself.
+    The sketch reads a 64-bit hash of the person id, which is never NULL, so
+    a NULL person counts as one. The exact order count and the sketch are
+    separate aggregations joined on the state: mixing a distinct count with
+    a sketch in one aggregation would copy every row once per aggregate.
     """
     rows = fact_orders.where(F.col("order_status") == "delivered")
-    return rows.groupBy("customer_state").agg(
-        F.countDistinct("order_id").cast("bigint").alias("exact_orders"),
-        F.approx_count_distinct(F.struct("customer_unique_id"), DISTINCT_RSD)
+    exact = rows.groupBy("customer_state").agg(
+        F.countDistinct("order_id").cast("bigint").alias("exact_orders"))
+    sketch = rows.groupBy(F.col("customer_state").alias("_state")).agg(
+        F.approx_count_distinct(F.xxhash64("customer_unique_id"), DISTINCT_RSD)
         .cast("double").alias("approx_unique_customers"))
+    joined = exact.join(sketch, exact["customer_state"].eqNullSafe(sketch["_state"]))
+    return joined.select("customer_state", "exact_orders", "approx_unique_customers")
 
 
 def approx_delivery_time_quantiles(fact_orders: DataFrame) -> DataFrame:
