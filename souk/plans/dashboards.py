@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.measures import mean_money, money_double
+from souk.functions.measures import mean_money, money_double, percentage
 from souk.plans.analyses import delivered, kpi_aggregates, kpi_columns
 
 
@@ -68,3 +68,51 @@ def revenue_run_rate(fact_items: DataFrame, months: int = 3) -> DataFrame:
         mean_money(F.col("_sum"), F.col("_n")).alias("trailing_3_month_revenue"),
         mean_money(F.col("_sum") * 12, F.col("_n")).alias("annualised_run_rate"),
     ).orderBy("purchase_year_month")
+
+
+def seller_delivery_performance(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, late orders and their share, and the orders' mean review.
+
+    An order counts once per seller however many of its items that seller
+    shipped; its review score is the order-level mean from the order fact.
+    Sellers rank by late share (NULLs first), then by id.
+    """
+    scores = fact_orders.groupBy("order_id").agg(F.avg("review_score").alias("_score"))
+    per_pair = (delivered(fact_items).groupBy("seller_id", "order_id")
+                .agg(F.max("is_late_delivery").alias("_late")))
+    joined = per_pair.join(scores, "order_id", "left")
+    agg = joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.sum("_late").alias("late_orders"),
+        F.avg("_score").alias("_score"))
+    return agg.select(
+        "seller_id", "delivered_orders", F.col("late_orders").cast("bigint"),
+        percentage(F.col("late_orders"), F.col("delivered_orders")).alias(
+            "late_order_percentage"),
+        F.round("_score", 2).alias("average_review_score"),
+    ).orderBy(F.desc_nulls_first("late_order_percentage"), "seller_id")
+
+
+def geolocation_coverage(customers: DataFrame, sellers: DataFrame,
+                         geolocation: DataFrame) -> DataFrame:
+    """Per state and party (customer or seller): rows, and rows whose zip prefix has a coordinate.
+
+    The coordinate table is reduced to its distinct zip prefixes and
+    semi-joined, so repeated points per zip never multiply rows.
+    """
+    zips = geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip")).distinct()
+    parties = customers.select(F.lit("customer").alias("party"),
+                               F.col("customer_state").alias("state"),
+                               F.col("customer_zip_code_prefix").alias("_z")).unionByName(
+        sellers.select(F.lit("seller").alias("party"), F.col("seller_state").alias("state"),
+                       F.col("seller_zip_code_prefix").alias("_z")))
+    located = parties.join(zips, parties["_z"] == zips["_zip"], "left_semi")
+    total = parties.groupBy("party", "state").agg(F.count(F.lit(1)).alias("total_rows"))
+    hits = located.groupBy(F.col("party").alias("_p"), F.col("state").alias("_s")).agg(
+        F.count(F.lit(1)).alias("_located"))
+    joined = total.join(hits, (total["party"] == hits["_p"]) & total["state"].eqNullSafe(
+        hits["_s"]), "left")
+    located_rows = F.coalesce("_located", F.lit(0)).cast("bigint")
+    return joined.select(
+        "party", "state", "total_rows", located_rows.alias("located_rows"),
+        percentage(located_rows, F.col("total_rows")).alias("located_percentage"),
+    ).orderBy("party", F.asc_nulls_last("state"))

@@ -397,3 +397,15 @@ def approx_delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_medians(low_review_dataset(spark, tables_dir),
                                  features.NUMERIC_FEATURES)
+
+
+# ------------------------------------------------------- service and places
+
+def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.seller_delivery_performance(m.fact_items, m.fact_orders)
+
+
+def geolocation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.geolocation_coverage(m.customers, m.sellers, m.geolocation)

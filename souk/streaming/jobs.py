@@ -44,7 +44,24 @@ def _snapshot_writer(path: str):
     return write
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def _use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep deduplication state in RocksDB unless the session chose a provider.
+
+    Without a watermark the state holds every distinct row ever seen, which
+    outgrows executor memory at scale.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current in (None, "", _DEFAULT_PROVIDER):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _run(df: DataFrame, out_dir: str, name: str) -> None:
+    _use_disk_backed_state(df.sparkSession)
     query = (df.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(
         f"{out_dir}/{name}")).option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .trigger(availableNow=True).start())
