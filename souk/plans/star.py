@@ -6,7 +6,10 @@ never dropped. Order-level aggregates are computed before joining, so the
 order-grain fact joins one row per order from each side. The aggregates come
 out hash-partitioned by order_id and the joins on order_id reuse that
 partitioning; AQE turns a join into a broadcast only when the runtime size of
-a side is below the broadcast threshold, and splits skewed keys.
+a side is below the broadcast threshold, and splits skewed keys. The item
+joins to products and sellers, whose keys are known to be hot (one seller
+ships a tenth of all items), are salted as well, so they stay balanced even
+without adaptive execution.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.operators.joins import salted_left_join
+
 ORDER_TIMES = ["order_purchase_timestamp", "order_approved_at",
                "order_delivered_carrier_date", "order_delivered_customer_date",
                "order_estimated_delivery_date"]
@@ -71,11 +76,14 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
         orders.select("order_id", "customer_id", "order_status", *ORDER_TIMES, *CALENDAR,
                       *DELIVERY),
         customers, ["customer_unique_id", "customer_city", "customer_state"])
-    joined = (items.join(order_side, "order_id", "left")
-              .join(products.select("product_id", "product_category_name",
-                                    "product_category_name_english"), "product_id", "left")
-              .join(sellers.select("seller_id", "seller_city", "seller_state"),
-                    "seller_id", "left"))
+    with_orders = items.join(order_side, "order_id", "left")
+    item_key = ["order_id", "order_item_id"]
+    with_products = salted_left_join(
+        with_orders, products.select("product_id", "product_category_name",
+                                     "product_category_name_english"), "product_id", item_key)
+    joined = salted_left_join(with_products, sellers.select("seller_id", "seller_city",
+                                                             "seller_state"),
+                              "seller_id", item_key)
     return joined.select(
         "order_id", "order_item_id", "product_id", "seller_id", "customer_id",
         "customer_unique_id", "order_status", *ORDER_TIMES, *CALENDAR,
