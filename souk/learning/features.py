@@ -196,13 +196,13 @@ class FittedFeatures:
         return df.select(*keep, F.array(*self.feature_columns()).alias("features"))
 
 
-def median_table(dataset: DataFrame) -> DataFrame:
+def impute_median(dataset: DataFrame) -> DataFrame:
     """Exact median of each numeric feature (mean of the two middle values for even counts)."""
     agg = dataset.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES])
     return _features_as_rows(agg, NUMERIC_FEATURES, "median")
 
 
-def mode_table(dataset: DataFrame) -> DataFrame:
+def impute_mode(dataset: DataFrame) -> DataFrame:
     """Most frequent non-NULL value of each categorical feature; ties to the smallest."""
     agg = dataset.agg(*[F.mode(c, True).alias(c) for c in CATEGORICAL_FEATURES])
     return _features_as_rows(agg, CATEGORICAL_FEATURES, "mode")
@@ -213,6 +213,11 @@ def _features_as_rows(one_row: DataFrame, cols: list[str], value: str) -> DataFr
     return one_row.select(F.inline(F.array(*pairs)))
 
 
+def assemble_features(train: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Encoded vectors of ``rows`` (default: ``train``) with preprocessing fitted on ``train``."""
+    return fit_features(train).transform(train if rows is None else rows)
+
+
 def fit_features(train: DataFrame) -> FittedFeatures:
     """Fit medians, means, population deviations, modes and vocabularies on ``train``."""
     stats = train.agg(
@@ -236,7 +241,7 @@ def fit_features(train: DataFrame) -> FittedFeatures:
     return FittedFeatures(medians, means, stds, modes, vocab)
 
 
-def scale_table(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
+def standard_scale(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
     """Mean and population deviation of each median-imputed numeric feature."""
     fitted = fitted or fit_features(dataset)
     spark = dataset.sparkSession
@@ -245,7 +250,7 @@ def scale_table(dataset: DataFrame, fitted: FittedFeatures | None = None) -> Dat
         "feature string, mean double, std double")
 
 
-def encoding_table(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
+def one_hot_encode(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
     """(feature, value, position, indicator) of every one-hot column."""
     fitted = fitted or fit_features(dataset)
     rows = [(c, v, i, f"{c}_{v}") for c in CATEGORICAL_FEATURES

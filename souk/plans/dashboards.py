@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.measures import mean_money, money_double, percentage
+from souk.operators.joins import salted_left_join
 from souk.plans.analyses import delivered, kpi_aggregates, kpi_columns
 
 
@@ -25,10 +26,15 @@ def kpi_measures(fact_orders: DataFrame, by: list[str]) -> DataFrame:
 
 
 def order_seller_states(items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Distinct (order_id, seller_state) pairs of the sellers that shipped each order."""
-    return (items.select("order_id", "seller_id")
-            .join(sellers.select("seller_id", "seller_state"), "seller_id")
-            .select("order_id", "seller_state").distinct())
+    """Distinct (order_id, seller_state) pairs of the sellers that shipped each order.
+
+    The join to sellers is salted (one seller ships a large share of items);
+    items whose seller is unknown are left out.
+    """
+    known = sellers.select("seller_id", "seller_state", F.lit(True).alias("_known"))
+    joined = salted_left_join(items.select("order_id", "order_item_id", "seller_id"), known,
+                              "seller_id", ["order_id", "order_item_id"])
+    return joined.where(F.col("_known")).select("order_id", "seller_state").distinct()
 
 
 def kpi_measures_by_seller_state(fact_orders: DataFrame, items: DataFrame,

@@ -20,9 +20,9 @@ def low_review_model_run(dataset: DataFrame, out_dir: str) -> DataFrame:
     split = features.stratified_split(dataset)
     trained = models.train_both(split)
     spark = dataset.sparkSession
-    models.predictions(trained).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    models.low_review_predictions(trained).write.mode("overwrite").parquet(f"{out_dir}/predictions")
     best, _ = trained.best()
-    importance = models.importance_table(trained, spark)
+    importance = models.feature_importance(trained, spark)
     kind = ("random_forest_feature_importance" if best == models.FOREST
             else "absolute_logistic_regression_coefficient")
     importance.where(F.col("importance_type") == kind).write.mode("overwrite").parquet(

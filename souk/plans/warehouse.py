@@ -64,15 +64,14 @@ def _view_frames(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return v
 
 
-def warehouse_refresh(spark: SparkSession, clean_dir: str, namespace: str,
-                      location: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, clean_dir: str, namespace: str,
+                    location: str) -> dict[str, DataFrame]:
     """Load the nine clean tables into ``namespace`` and define the star-schema views.
 
     Tables are stored at ``location/<table>`` and registered in the catalog
     namespace, replacing only these nine tables; other objects in the
     namespace stay. The sixteen views are session views defined in
-    dependency order over the loaded tables. Returns one row per table and
-    view with its row count; a rerun replaces and gives the same counts.
+    dependency order over the loaded tables. Returns the loaded tables.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     clean = read_clean_tables(spark, clean_dir)
@@ -83,7 +82,12 @@ def warehouse_refresh(spark: SparkSession, clean_dir: str, namespace: str,
     views = _view_frames(loaded)
     for name in WAREHOUSE_VIEWS:
         views[name].createOrReplaceTempView(name)
-    rows = [loaded[n].agg(F.count(F.lit(1)).alias("row_count")).select(
+    return loaded
+
+
+def warehouse_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
+    """Row count of each of the nine warehouse tables and sixteen views."""
+    rows = [spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(n).alias("object_name"), F.lit("table").alias("object_type"), "row_count")
         for n in CLEAN_TABLES]
     rows += [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -92,6 +96,16 @@ def warehouse_refresh(spark: SparkSession, clean_dir: str, namespace: str,
     return union_all(rows)
 
 
+def warehouse_refresh(spark: SparkSession, clean_dir: str, namespace: str,
+                      location: str) -> DataFrame:
+    """Full refresh: build the warehouse, then count every table and view.
+
+    A rerun replaces the same objects and gives the same counts.
+    """
+    warehouse_build(spark, clean_dir, namespace, location)
+    return warehouse_row_counts(spark, namespace)
+
+
 ORDER_KEYED = ["order_items", "payments", "reviews"]
 
 

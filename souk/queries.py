@@ -242,24 +242,23 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.median_table(low_review_dataset(spark, tables_dir))
+    return features.impute_median(low_review_dataset(spark, tables_dir))
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.mode_table(low_review_dataset(spark, tables_dir))
+    return features.impute_mode(low_review_dataset(spark, tables_dir))
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.scale_table(low_review_dataset(spark, tables_dir))
+    return features.standard_scale(low_review_dataset(spark, tables_dir))
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.encoding_table(low_review_dataset(spark, tables_dir))
+    return features.one_hot_encode(low_review_dataset(spark, tables_dir))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dataset = low_review_dataset(spark, tables_dir)
-    return features.fit_features(dataset).transform(dataset)
+    return features.assemble_features(low_review_dataset(spark, tables_dir))
 
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,23 +286,24 @@ def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    name, auc = trained_models(spark, tables_dir).best()
-    return spark.createDataFrame([(name, auc)], "model_name string, roc_auc double")
+    trained = trained_models(spark, tables_dir)
+    aucs = spark.createDataFrame([(n, trained.auc(n)) for n in models.MODEL_ORDER],
+                                 "model_name string, roc_auc double")
+    return models.select_best_model(aucs)
 
 
 def low_review_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.predictions(trained_models(spark, tables_dir))
+    return models.low_review_predictions(trained_models(spark, tables_dir))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.importance_table(trained_models(spark, tables_dir), spark)
+    return models.feature_importance(trained_models(spark, tables_dir), spark)
 
 
 def model_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models' test metrics written as JSON records and read back."""
     out = job_dir(spark, "model_metrics_json", fresh=True)
-    records = models.metrics_records(trained_models(spark, tables_dir))
-    return files.json_round_trip(records, out)
+    return models.model_metrics_json(trained_models(spark, tables_dir), out)
 
 
 def low_review_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
