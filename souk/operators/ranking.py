@@ -64,3 +64,47 @@ def add_tiles(df: DataFrame, order: list[Column], tile_col: str, tiles: int = 5)
     ranked = attach_totals(global_rank(df, order, "_r"), total)
     return ranked.withColumn(tile_col, tile_of_rank(F.col("_r"), F.col("_n"), tiles)).drop(
         "_r", "_n")
+
+
+def add_tiles_together(df: DataFrame, id_col: str,
+                       orders: dict[str, list[tuple[str, bool]]],
+                       tiles: int = 5) -> DataFrame:
+    """Several n-tiles of the same rows in one distributed sort.
+
+    ``orders`` maps an output column to its sort: a list of (numeric column,
+    ascending) pairs, always followed by ``id_col`` ascending, which must be
+    unique. Keys must not be NULL. Each row is emitted once per order with a
+    uniform sort key (descending numbers are negated), all copies are ranked
+    by (order, key, id) in one ``global_rank``, and the ranks are folded back
+    to one row per id with a grouped aggregation. The first copy carries the
+    row's other columns, so ``df`` is computed once.
+    """
+    names = list(orders)
+    width = max(len(spec) for spec in orders.values())
+    payload = [c for c in df.columns if c != id_col]
+    source = df.select(F.col(id_col).alias("_id"), *payload, F.explode(F.sequence(
+        F.lit(0), F.lit(len(names) - 1))).alias("_which"))
+    keys = []
+    for j in range(width):
+        key = F.lit(0.0)
+        for i, name in reversed(list(enumerate(names))):
+            spec = orders[name]
+            if j < len(spec):
+                c, asc = spec[j]
+                value = F.col(c).cast("double") if asc else -F.col(c).cast("double")
+                key = F.when(F.col("_which") == i, value).otherwise(key)
+        keys.append(key.alias(f"_k{j}"))
+    carried = [F.when(F.col("_which") == 0, F.col(c)).alias(c) for c in payload]
+    stacked = source.select("_which", *keys, "_id", *carried)
+    order = [F.col("_which").asc()] + [F.col(f"_k{j}").asc() for j in range(width)] + [
+        F.col("_id").asc_nulls_first()]
+    ranked = global_rank(stacked, order, "_r")
+    total = ranked.agg((F.count(F.lit(1)) / len(names)).cast("long").alias("_n"))
+    within = attach_totals(ranked, total).withColumn(
+        "_r", F.col("_r") - F.col("_which") * F.col("_n"))
+    tiled = within.withColumn("_tile", tile_of_rank(F.col("_r"), F.col("_n"), tiles))
+    folded = tiled.groupBy("_id").agg(
+        *[F.max(F.col(c)).alias(c) for c in payload],
+        *[F.max(F.when(F.col("_which") == i, F.col("_tile"))).alias(name)
+          for i, name in enumerate(names)])
+    return folded.withColumnRenamed("_id", id_col).select(id_col, *payload, *names)

@@ -40,3 +40,18 @@ def test_hot_key_ties_still_rank_exactly(spark):
     ranked = global_rank(df, [F.col("v").asc(), F.col("id").asc()], "r", partitions=8)
     ref = df.withColumn("r_ref", F.row_number().over(Window.orderBy("v", "id")))
     assert ranked.join(ref, ["id", "v"]).where(F.col("r") != F.col("r_ref")).count() == 0
+
+
+def test_tiles_together_equal_separate_ntiles(spark):
+    from souk.operators.ranking import add_tiles_together
+    df = spark.range(137).select(F.col("id").cast("string").alias("pid"),
+                                 ((F.col("id") * 7) % 11).alias("a"),
+                                 ((F.col("id") * 5) % 3).cast("double").alias("b"))
+    got = add_tiles_together(df, "pid", {"t_a_desc": [("a", False)],
+                                         "t_ab": [("a", True), ("b", True)]})
+    ref = (df.withColumn("r1", F.ntile(5).over(Window.orderBy(F.desc("a"), "pid")))
+           .withColumn("r2", F.ntile(5).over(Window.orderBy("a", "b", "pid"))))
+    joined = got.join(ref, "pid")
+    assert joined.count() == 137
+    bad = joined.where((F.col("t_a_desc") != F.col("r1")) | (F.col("t_ab") != F.col("r2")))
+    assert bad.count() == 0
