@@ -83,3 +83,29 @@ def test_segment_run_matches_summary(spark, scratch_dir):
     seg = spark.read.parquet(os.path.join(scratch_dir, "rfm", "customer_segments"))
     exact = F.sum(F.col("monetary").cast("decimal(18,2)"))
     assert seg.agg(exact).first()[0] == q.customer_rfm_base(spark, d).agg(exact).first()[0]
+
+
+def test_cleaning_job_fails_before_writing_when_an_input_is_missing(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tests.fixtures import edge_case_rows, write_raw_tables
+    raw = write_raw_tables(spark, os.path.join(scratch_dir, "raw"), edge_case_rows())
+    partial = os.path.join(scratch_dir, "partial")
+    os.makedirs(partial)
+    for name in os.listdir(raw):
+        if name != "geolocation.parquet":
+            os.symlink(os.path.join(raw, name), os.path.join(partial, name))
+    out = os.path.join(scratch_dir, "clean")
+    with pytest.raises(AnalysisException):
+        warehouse.clean_marketplace_tables(spark, partial, out)
+    assert not os.path.exists(out)
+
+
+def test_model_run_fails_on_an_empty_model_table(spark, scratch_dir):
+    import pytest
+
+    from souk.plans.jobs import low_review_model_run
+    empty = q.low_review_dataset(spark, tables("sf0.001")).limit(0)
+    with pytest.raises(ValueError):
+        low_review_model_run(empty, os.path.join(scratch_dir, "model"))
