@@ -2,7 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the raw Parquet
 tables (``order_headers.parquet``, ``customers.parquet`` and so on) and
-returns the result as a DataFrame, without running it.
+returns the result as a DataFrame. Most return a lazy plan. Queries that rank
+globally (RFM scores, the train/test split), train models or write job
+outputs run those steps when called, and return a frame over their results.
+Clean tables are cached per session and folder; ``release`` drops them.
 """
 
 from __future__ import annotations
