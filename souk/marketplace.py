@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import cleaning
 from souk.plans import star
-from souk.sources.tables import read_raw
+from souk.sources.tables import read_clean_tables, read_raw
 
 
 class Marketplace:
@@ -32,6 +32,24 @@ class Marketplace:
         self.cache = cache
         self._persisted: list[DataFrame] = []
 
+    @classmethod
+    def from_clean(cls, spark: SparkSession, clean_dir: str) -> "Marketplace":
+        """A marketplace over clean tables already written by the cleaning job.
+
+        This is the way to run many reports at scale: the raw data is cleaned
+        once, and every report reads typed Parquet, where filters (status,
+        month) and column pruning reach the scan.
+        """
+        m = cls(spark, clean_dir)
+        clean = read_clean_tables(spark, clean_dir)
+        names = {"customers": "customers", "sellers": "sellers", "orders": "orders",
+                 "order_items": "items", "payments": "payments", "reviews": "reviews",
+                 "product_categories": "categories", "products": "products",
+                 "geolocation": "geolocation"}
+        for table, attr in names.items():
+            m.__dict__[attr] = clean[table]
+        return m
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.tables_dir, name)
 

@@ -109,3 +109,15 @@ def test_model_run_fails_on_an_empty_model_table(spark, scratch_dir):
     empty = q.low_review_dataset(spark, tables("sf0.001")).limit(0)
     with pytest.raises(ValueError):
         low_review_model_run(empty, os.path.join(scratch_dir, "model"))
+
+
+def test_reports_over_written_clean_tables_equal_reports_over_raw(spark, scratch_dir):
+    from souk.plans import analyses
+    out = os.path.join(scratch_dir, "clean")
+    warehouse.clean_marketplace_tables(spark, tables("sf0.001"), out)
+    clean = Marketplace.from_clean(spark, out)
+    raw = Marketplace(spark, tables("sf0.001"))
+    assert _multiset(analyses.executive_kpis(clean.fact_orders)) == _multiset(
+        analyses.executive_kpis(raw.fact_orders))
+    assert _multiset(analyses.monthly_revenue(clean.fact_items)) == _multiset(
+        analyses.monthly_revenue(raw.fact_items))
