@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.measures import mean_money, money_double, percentage
+from souk.functions.measures import mean_money, mean_of_integers, money_double, percentage
 from souk.operators.joins import salted_left_join
 from souk.plans.analyses import delivered, kpi_aggregates, kpi_columns
 
@@ -122,3 +122,80 @@ def geolocation_coverage(customers: DataFrame, sellers: DataFrame,
         "party", "state", "total_rows", located_rows.alias("located_rows"),
         percentage(located_rows, F.col("total_rows")).alias("located_percentage"),
     ).orderBy("party", F.asc_nulls_last("state"))
+
+
+EARTH_RADIUS_KM = 6371.0
+# Distance bands in km, lower bounds inclusive, as (label, lower, upper).
+DISTANCE_BANDS = [("0-50 km", 0, 50), ("50-200 km", 50, 200), ("200-500 km", 200, 500),
+                  ("500-1000 km", 500, 1000), ("1000+ km", 1000, None)]
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in km between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def distance_band(km):
+    band = F.lit("Unknown")
+    for label, lower, upper in reversed(DISTANCE_BANDS):
+        cond = (km >= lower) if upper is None else ((km >= lower) & (km < upper))
+        band = F.when(cond, label).otherwise(band)
+    return F.when(km.isNull(), "Unknown").otherwise(band)
+
+
+def zip_points(geolocation: DataFrame) -> DataFrame:
+    """One point per zip prefix: the mean of its cleaned (zip, city, state) centres."""
+    return geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("_zip")).agg(
+        F.avg("geolocation_lat").alias("_lat"), F.avg("geolocation_lng").alias("_lng"))
+
+
+def delivery_distance_bands(fact_orders: DataFrame, orders: DataFrame, customers: DataFrame,
+                            items: DataFrame, sellers: DataFrame,
+                            geolocation: DataFrame) -> DataFrame:
+    """Delivered orders by the distance from the customer to the farthest shipping seller.
+
+    The customer side of each order is reduced to one point (the mean of its
+    customers' zip points) before it meets the order's distinct seller zips,
+    so no customer x seller pairs are built. The order's distance is the
+    largest customer-to-seller distance; it is 'Unknown' when the customer
+    point or any seller point is missing, or the order has no known seller.
+    Per band, over delivered order-fact rows: distinct orders, mean delivery
+    days, late share of rows and mean review score, rounded to two places.
+    """
+    points = zip_points(geolocation)
+    cust = (orders.select("order_id", "customer_id").distinct()
+            .join(customers.select("customer_id",
+                                   F.col("customer_zip_code_prefix").alias("_zip")),
+                  "customer_id")
+            .join(points, "_zip")
+            .groupBy("order_id").agg(F.avg("_lat").alias("_clat"), F.avg("_lng").alias("_clng")))
+    known = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_zip"),
+                           F.lit(True).alias("_known"))
+    seller_zips = (salted_left_join(items.select("order_id", "order_item_id", "seller_id"),
+                                    known, "seller_id", ["order_id", "order_item_id"])
+                   .where(F.col("_known")).select("order_id", "_zip").distinct()
+                   .join(points, "_zip", "left"))
+    km = haversine_km(F.col("_clat"), F.col("_clng"), F.col("_lat"), F.col("_lng"))
+    per_order = (seller_zips.join(cust, "order_id", "left").select("order_id", km.alias("_km"))
+                 .groupBy("order_id").agg(F.max("_km").alias("_far"),
+                                          F.max(F.col("_km").isNull().cast("int")).alias("_gap")))
+    distance = F.when(F.col("_gap") == 0, F.col("_far"))
+    rows = delivered(fact_orders).join(per_order, "order_id", "left").withColumn(
+        "distance_band", distance_band(distance))
+    agg = rows.groupBy("distance_band").agg(
+        F.countDistinct("order_id").alias("_orders"),
+        F.sum("delivery_time_days").alias("_days"), F.count("delivery_time_days").alias("_days_n"),
+        F.sum("is_late_delivery").alias("_late"), F.count(F.lit(1)).alias("_rows"),
+        F.avg("review_score").alias("_score"))
+    order = F.lit(len(DISTANCE_BANDS))
+    for i, (label, _, _) in reversed(list(enumerate(DISTANCE_BANDS))):
+        order = F.when(F.col("distance_band") == label, i).otherwise(order)
+    return agg.select(
+        "distance_band", F.col("_orders").cast("bigint").alias("total_orders"),
+        mean_of_integers(F.col("_days"), F.col("_days_n")).alias("average_delivery_time_days"),
+        percentage(F.col("_late"), F.col("_rows")).alias("late_delivery_percentage"),
+        F.round("_score", 2).alias("average_review_score"), order.alias("_order"),
+    ).orderBy("_order").drop("_order")

@@ -412,3 +412,9 @@ def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFra
 def geolocation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return dashboards.geolocation_coverage(m.customers, m.sellers, m.geolocation)
+
+
+def delivery_distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.delivery_distance_bands(m.fact_orders, m.orders, m.customers, m.items,
+                                              m.sellers, m.geolocation)
