@@ -199,3 +199,30 @@ def delivery_distance_bands(fact_orders: DataFrame, orders: DataFrame, customers
         percentage(F.col("_late"), F.col("_rows")).alias("late_delivery_percentage"),
         F.round("_score", 2).alias("average_review_score"), order.alias("_order"),
     ).orderBy("_order").drop("_order")
+
+
+def cohort_retention(fact_orders: DataFrame) -> DataFrame:
+    """People by month of first delivered purchase, and how many buy in each later month.
+
+    A person's cohort is the month of their first delivered purchase; month
+    offset 0 is the cohort itself (all of it). Per (cohort, offset present):
+    cohort size, people with a delivered purchase in that month, and their
+    share of the cohort. A NULL person is one person. Built from one row per
+    (person, month) and one per person, so no pairs are formed.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("order_purchase_timestamp")))
+    active = (delivered(fact_orders).where(F.col("order_purchase_timestamp").isNotNull())
+              .select("customer_unique_id", month.alias("_month")).distinct())
+    first = active.groupBy("customer_unique_id").agg(F.min("_month").alias("_cohort"))
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    joined = active.join(first, active["customer_unique_id"].eqNullSafe(
+        first["customer_unique_id"])).select("_month", "_cohort")
+    offset = F.months_between("_month", "_cohort").cast("int")
+    counts = joined.groupBy("_cohort", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "_cohort").select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort_month"), "months_since_first",
+        F.col("cohort_size").cast("bigint"), F.col("active_customers").cast("bigint"),
+        percentage(F.col("active_customers"), F.col("cohort_size")).alias(
+            "retention_percentage"),
+    ).orderBy("cohort_month", "months_since_first")

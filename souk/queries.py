@@ -418,3 +418,7 @@ def delivery_distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return dashboards.delivery_distance_bands(m.fact_orders, m.orders, m.customers, m.items,
                                               m.sellers, m.geolocation)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.cohort_retention(_m(spark, tables_dir).fact_orders)
