@@ -17,5 +17,5 @@ def test_list_names_every_query():
 def test_run_writes_parquet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "reports")
     assert main(["run", "order_status_distribution", "--tables", tables("sf0.001"),
-                 "--out", out]) == 0
+                 "--out", out, "--partitions", "8"]) == 0
     assert spark.read.parquet(os.path.join(out, "order_status_distribution")).count() > 0
