@@ -7,25 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.totals import attach_totals
 from souk.sources.files import union_all
 
 
 def table_quality(df: DataFrame, name: str) -> DataFrame:
     """One row: rows, columns, NULL cells over all columns, rows minus distinct rows.
 
-    Distinct rows come from grouping on every column (NULLs equal) and counting
-    the groups; copies combine on the map side before the shuffle.
+    One pass: rows are grouped on every column (NULLs equal; copies combine
+    on the map side), then one weighted aggregation over the groups gives
+    the row count (sum of group sizes), the distinct rows (groups) and the
+    NULL cells (NULLs in the row times its group size).
     """
     nulls = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
-    totals = df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(nulls).alias("null_cells"))
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("_distinct"))
-    return attach_totals(totals, distinct).select(
-        F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = groups.agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                        F.sum(nulls * F.col("_copies")).alias("_nulls"))
+    return totals.select(
+        F.lit(name).alias("table_name"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),
-        F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells"),
-        (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("duplicate_rows"))
+        F.coalesce("_nulls", F.lit(0)).cast("bigint").alias("null_cells"),
+        (F.coalesce("_rows", F.lit(0)) - F.col("_distinct")).cast("bigint").alias(
+            "duplicate_rows"))
 
 
 def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
