@@ -226,3 +226,30 @@ def cohort_retention(fact_orders: DataFrame) -> DataFrame:
         percentage(F.col("active_customers"), F.col("cohort_size")).alias(
             "retention_percentage"),
     ).orderBy("cohort_month", "months_since_first")
+
+
+def seller_cohort_growth(fact_items: DataFrame) -> DataFrame:
+    """Sellers by month of first delivered sale, with activity and revenue in later months.
+
+    Per (cohort month, months since first sale present): sellers in the
+    cohort, sellers with a delivered item that month, their share, and the
+    cohort's delivered item revenue that month. Built from one row per
+    (seller, month), so a seller with a large share of items costs one row
+    per month after map-side combining.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("order_purchase_timestamp")))
+    per_month = (delivered(fact_items).where(F.col("order_purchase_timestamp").isNotNull())
+                 .groupBy("seller_id", month.alias("_month"))
+                 .agg(F.sum("price").alias("_revenue")))
+    first = per_month.groupBy("seller_id").agg(F.min("_month").alias("_cohort"))
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    joined = per_month.join(first, per_month["seller_id"].eqNullSafe(first["seller_id"]))
+    offset = F.months_between("_month", "_cohort").cast("int")
+    agg = joined.groupBy("_cohort", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_sellers"), F.sum("_revenue").alias("_revenue"))
+    return agg.join(sizes, "_cohort").select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort_month"), "months_since_first",
+        F.col("cohort_size").cast("bigint"), F.col("active_sellers").cast("bigint"),
+        percentage(F.col("active_sellers"), F.col("cohort_size")).alias("active_percentage"),
+        money_double("_revenue").alias("cohort_revenue"),
+    ).orderBy("cohort_month", "months_since_first")

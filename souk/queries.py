@@ -422,3 +422,7 @@ def delivery_distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.cohort_retention(_m(spark, tables_dir).fact_orders)
+
+
+def seller_cohort_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.seller_cohort_growth(_m(spark, tables_dir).fact_items)
