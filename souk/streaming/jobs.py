@@ -21,12 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions.measures import mean_money, mean_of_integers, money_double
 from souk.marketplace import Marketplace
 from souk.operators import cleaning
 from souk.operators.totals import attach_totals
 from souk.plans import analyses, star
 from souk.schemas import RAW_SCHEMAS
-from souk.functions.measures import mean_money, money_double
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str,
@@ -156,7 +156,6 @@ def run_payment_stream_type_totals(spark: SparkSession, source_dir: str, tables_
 
 
 def payment_stream_type_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    from souk.functions.measures import mean_of_integers
     sums = _snapshot(spark, out_dir, "sums")
     orders = _snapshot(spark, out_dir, "orders")
     joined = sums.join(orders, sums["payment_type"].eqNullSafe(orders["payment_type"]), "left")
