@@ -253,3 +253,26 @@ def seller_cohort_growth(fact_items: DataFrame) -> DataFrame:
         percentage(F.col("active_sellers"), F.col("cohort_size")).alias("active_percentage"),
         money_double("_revenue").alias("cohort_revenue"),
     ).orderBy("cohort_month", "months_since_first")
+
+
+def category_seasonality(fact_items: DataFrame) -> DataFrame:
+    """Delivered revenue per English category and calendar month of the year.
+
+    Per (category, month 1-12 present): distinct orders, item revenue, and
+    that month's share of the category's delivered revenue over all months.
+    The category totals are a grouped aggregate joined back on the category
+    (one row per category), so no window spans a category's rows.
+    """
+    rows = delivered(fact_items).where(F.col("purchase_month").isNotNull())
+    cat = "product_category_name_english"
+    per_month = rows.groupBy(cat, "purchase_month").agg(
+        F.countDistinct("order_id").alias("_orders"), F.sum("price").alias("_revenue"))
+    totals = rows.groupBy(F.col(cat).alias("_cat")).agg(F.sum("price").alias("_total"))
+    joined = per_month.join(totals, per_month[cat].eqNullSafe(totals["_cat"]))
+    return joined.select(
+        cat, F.col("purchase_month").alias("month_of_year"),
+        F.col("_orders").cast("bigint").alias("total_orders"),
+        money_double("_revenue").alias("total_revenue"),
+        percentage(F.col("_revenue") * 100, F.when(F.col("_total") != 0, F.col("_total") * 100))
+        .alias("revenue_share_percentage"),
+    ).orderBy(F.asc_nulls_last(cat), "month_of_year")

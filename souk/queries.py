@@ -426,3 +426,7 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_cohort_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.seller_cohort_growth(_m(spark, tables_dir).fact_items)
+
+
+def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.category_seasonality(_m(spark, tables_dir).fact_items)
