@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.measures import mean_money, mean_of_integers, money_double, percentage
 from souk.operators.joins import salted_left_join
+from souk.operators.totals import attach_totals
 from souk.plans.analyses import delivered, kpi_aggregates, kpi_columns
 
 
@@ -276,3 +277,26 @@ def category_seasonality(fact_items: DataFrame) -> DataFrame:
         percentage(F.col("_revenue") * 100, F.when(F.col("_total") != 0, F.col("_total") * 100))
         .alias("revenue_share_percentage"),
     ).orderBy(F.asc_nulls_last(cat), "month_of_year")
+
+
+def installment_plan_distribution(fact_payments: DataFrame) -> DataFrame:
+    """Payment records per number of instalments, any order status.
+
+    Per instalment count (NULL kept as its own group): payment records,
+    distinct orders, total and mean payment value, and the group's share of
+    all payment records. The grand total is a one-row aggregate attached by
+    broadcast, so the payments are scanned and shuffled once, partially
+    aggregated per task.
+    """
+    agg = fact_payments.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("_rows"), F.countDistinct("order_id").alias("_orders"),
+        F.sum("payment_value").alias("_value"))
+    total = fact_payments.agg(F.count(F.lit(1)).alias("_all_rows"))
+    return attach_totals(agg, total).select(
+        "payment_installments",
+        F.col("_rows").cast("bigint").alias("total_payment_records"),
+        F.col("_orders").cast("bigint").alias("total_orders"),
+        money_double("_value").alias("total_payment_value"),
+        mean_money(F.col("_value"), F.col("_rows")).alias("average_payment_value"),
+        percentage(F.col("_rows"), F.col("_all_rows")).alias("record_share_percentage"),
+    ).orderBy(F.asc_nulls_last("payment_installments"))

@@ -430,3 +430,7 @@ def seller_cohort_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.category_seasonality(_m(spark, tables_dir).fact_items)
+
+
+def installment_plan_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.installment_plan_distribution(_m(spark, tables_dir).fact_payments)
