@@ -300,3 +300,30 @@ def installment_plan_distribution(fact_payments: DataFrame) -> DataFrame:
         mean_money(F.col("_value"), F.col("_rows")).alias("average_payment_value"),
         percentage(F.col("_rows"), F.col("_all_rows")).alias("record_share_percentage"),
     ).orderBy(F.asc_nulls_last("payment_installments"))
+
+
+def freight_cost_by_route(fact_items: DataFrame) -> DataFrame:
+    """Freight paid on delivered items per customer state and shipping route.
+
+    Per (customer state, whether the seller is in the same state; NULL when
+    either state is unknown): items, distinct orders, total freight, total
+    item price, freight as a share of price and mean freight per item. One
+    grouped pass over the item fact, partially aggregated before its shuffle,
+    so a state holding most items costs one row per task.
+    """
+    rows = delivered(fact_items).withColumn(
+        "same_state_shipping", F.col("seller_state") == F.col("customer_state"))
+    agg = rows.groupBy("customer_state", "same_state_shipping").agg(
+        F.count(F.lit(1)).alias("_items"), F.countDistinct("order_id").alias("_orders"),
+        F.sum("freight_value").alias("_freight"), F.sum("price").alias("_price"),
+        F.count("freight_value").alias("_freight_n"))
+    return agg.select(
+        "customer_state", "same_state_shipping",
+        F.col("_items").cast("bigint").alias("total_items"),
+        F.col("_orders").cast("bigint").alias("total_orders"),
+        money_double("_freight").alias("total_freight"),
+        money_double("_price").alias("total_price"),
+        percentage(F.col("_freight") * 100, F.when(F.col("_price") != 0, F.col("_price") * 100))
+        .alias("freight_share_percentage"),
+        mean_money(F.col("_freight"), F.col("_freight_n")).alias("average_freight_per_item"),
+    ).orderBy(F.asc_nulls_last("customer_state"), F.asc_nulls_last("same_state_shipping"))

@@ -434,3 +434,7 @@ def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def installment_plan_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.installment_plan_distribution(_m(spark, tables_dir).fact_payments)
+
+
+def freight_cost_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.freight_cost_by_route(_m(spark, tables_dir).fact_items)
