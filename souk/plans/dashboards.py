@@ -327,3 +327,26 @@ def freight_cost_by_route(fact_items: DataFrame) -> DataFrame:
         .alias("freight_share_percentage"),
         mean_money(F.col("_freight"), F.col("_freight_n")).alias("average_freight_per_item"),
     ).orderBy(F.asc_nulls_last("customer_state"), F.asc_nulls_last("same_state_shipping"))
+
+
+def review_response_time(fact_reviews: DataFrame) -> DataFrame:
+    """How fast reviews are answered, per review score (NULL kept as a group).
+
+    Per score: review rows, rows with a comment, rows with both the creation
+    date and the answer timestamp, the mean hours from creation to answer
+    over those rows, and the share of them answered within one day. Spans are
+    whole seconds, so the mean is exact before rounding.
+    """
+    span = (F.unix_timestamp("review_answer_timestamp")
+            - F.unix_timestamp("review_creation_date"))
+    agg = fact_reviews.withColumn("_span", span).groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("has_review_comment").alias("_commented"),
+        F.count("_span").alias("_timed"), F.sum("_span").alias("_seconds"),
+        F.count(F.when(F.col("_span") <= 86400, 1)).alias("_within_day"))
+    return agg.select(
+        "review_score", F.col("_rows").cast("bigint").alias("total_reviews"),
+        F.coalesce(F.col("_commented"), F.lit(0)).cast("bigint").alias("reviews_with_comment"),
+        F.col("_timed").cast("bigint").alias("answered_reviews"),
+        mean_of_integers(F.col("_seconds"), F.col("_timed") * 3600).alias("average_response_hours"),
+        percentage(F.col("_within_day"), F.col("_timed")).alias("answered_within_day_percentage"),
+    ).orderBy(F.asc_nulls_last("review_score"))

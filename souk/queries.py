@@ -438,3 +438,7 @@ def installment_plan_distribution(spark: SparkSession, tables_dir: str) -> DataF
 
 def freight_cost_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.freight_cost_by_route(_m(spark, tables_dir).fact_items)
+
+
+def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.review_response_time(_m(spark, tables_dir).fact_reviews)
