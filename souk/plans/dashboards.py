@@ -350,3 +350,19 @@ def review_response_time(fact_reviews: DataFrame) -> DataFrame:
         mean_of_integers(F.col("_seconds"), F.col("_timed") * 3600).alias("average_response_hours"),
         percentage(F.col("_within_day"), F.col("_timed")).alias("answered_within_day_percentage"),
     ).orderBy(F.asc_nulls_last("review_score"))
+
+
+def basket_size_distribution(fact_orders: DataFrame) -> DataFrame:
+    """The nine headline KPIs of delivered orders per number of items in the order.
+
+    Adds each basket size's share of all delivered orders. The sizes are few,
+    so the grouped aggregate is small; the grand total is a one-row aggregate
+    attached by broadcast.
+    """
+    rows = delivered(fact_orders)
+    agg = rows.groupBy("total_items").agg(*kpi_aggregates())
+    total = rows.agg(F.countDistinct("order_id").alias("_all_orders"))
+    return attach_totals(agg, total).select(
+        "total_items", *kpi_columns(),
+        percentage(F.col("_orders"), F.col("_all_orders")).alias("order_share_percentage"),
+    ).orderBy(F.asc_nulls_last("total_items"))

@@ -442,3 +442,7 @@ def freight_cost_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.review_response_time(_m(spark, tables_dir).fact_reviews)
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.basket_size_distribution(_m(spark, tables_dir).fact_orders)
