@@ -1,15 +1,21 @@
-"""Hand-built edge rows for the review response and instalment measures."""
+"""Hand-built edge rows for the review response, instalment and freight measures."""
 
 from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
 
-from souk.plans.dashboards import installment_plan_distribution, review_response_time
+from souk.plans.dashboards import (
+    freight_cost_by_route,
+    installment_plan_distribution,
+    review_response_time,
+)
 
 REVIEW_SCHEMA = ("review_score int, has_review_comment int, review_creation_date timestamp, "
                  "review_answer_timestamp timestamp")
 PAYMENT_SCHEMA = "order_id string, payment_installments int, payment_value decimal(18,2)"
+ITEM_SCHEMA = ("order_id string, order_status string, seller_state string, customer_state string, "
+               "price decimal(18,2), freight_value decimal(18,2)")
 
 
 def test_review_response_time_bounds_and_missing_answers(spark):
@@ -44,3 +50,21 @@ def test_installment_shares_cover_all_records(spark):
     assert got[3].average_payment_value == 10.0
     assert got[None].record_share_percentage == 16.67
     assert [got[k].record_share_percentage for k in (1, 3)] == [33.33, 50.0]
+
+
+def test_freight_routes_keep_unknown_states_apart(spark):
+    rows = [
+        ("o1", "delivered", "SP", "SP", Decimal("100.00"), Decimal("10.00")),
+        ("o1", "delivered", "RJ", "SP", Decimal("50.00"), Decimal("20.00")),
+        ("o2", "delivered", None, "SP", Decimal("40.00"), Decimal("4.00")),   # seller state unknown
+        ("o3", "shipped", "SP", "SP", Decimal("999.00"), Decimal("99.00")),   # not delivered
+        ("o4", "delivered", "SP", "SP", Decimal("0.00"), Decimal("3.00")),
+    ]
+    got = {(r.customer_state, r.same_state_shipping): r for r in freight_cost_by_route(
+        spark.createDataFrame(rows, ITEM_SCHEMA)).collect()}
+    assert set(got) == {("SP", True), ("SP", False), ("SP", None)}
+    same = got[("SP", True)]
+    assert (same.total_items, same.total_orders, same.total_freight) == (2, 2, 13.0)
+    assert same.freight_share_percentage == 13.0 and same.average_freight_per_item == 6.5
+    assert got[("SP", False)].freight_share_percentage == 40.0
+    assert got[("SP", None)].total_price == 40.0
