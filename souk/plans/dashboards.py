@@ -366,3 +366,25 @@ def basket_size_distribution(fact_orders: DataFrame) -> DataFrame:
         "total_items", *kpi_columns(),
         percentage(F.col("_orders"), F.col("_all_orders")).alias("order_share_percentage"),
     ).orderBy(F.asc_nulls_last("total_items"))
+
+
+def order_approval_lag(fact_orders: DataFrame) -> DataFrame:
+    """How long payment approval takes, per order status (NULL kept as a group).
+
+    Per status: orders, orders with both a purchase and an approval time, the
+    mean hours from purchase to approval over those, and the share approved
+    within one hour. Spans are whole seconds, so the mean is exact before
+    rounding; one grouped pass, partially aggregated before its shuffle.
+    """
+    span = (F.unix_timestamp("order_approved_at")
+            - F.unix_timestamp("order_purchase_timestamp"))
+    agg = fact_orders.withColumn("_span", span).groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("_span").alias("_timed"),
+        F.sum("_span").alias("_seconds"),
+        F.count(F.when(F.col("_span") <= 3600, 1)).alias("_within_hour"))
+    return agg.select(
+        "order_status", F.col("_rows").cast("bigint").alias("total_orders"),
+        F.col("_timed").cast("bigint").alias("approved_orders"),
+        mean_of_integers(F.col("_seconds"), F.col("_timed") * 3600).alias("average_approval_hours"),
+        percentage(F.col("_within_hour"), F.col("_timed")).alias("approved_within_hour_percentage"),
+    ).orderBy(F.desc("total_orders"), F.asc_nulls_last("order_status"))

@@ -446,3 +446,7 @@ def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.basket_size_distribution(_m(spark, tables_dir).fact_orders)
+
+
+def order_approval_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.order_approval_lag(_m(spark, tables_dir).fact_orders)
