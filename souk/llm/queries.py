@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from souk.llm.decontamination import find_contamination
 from souk.llm.language_id import identify_language, train_languages
 from souk.llm.licenses import COUNTED, scan_licenses
+from souk.llm.source_mixing import WORD as BLANK_PARTED_WORD
 from souk.llm.source_mixing import mix_sources
+from souk.llm.substring_dedup import remove_repeats
 from souk.llm.toxicity import grade_toxicity, train_severity
 
 
@@ -69,3 +71,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs, weights=[5, 2, 1], share=1.5, max_epochs=2.0).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that earlier ones hold."""
+    docs = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(BLANK_PARTED_WORD), F.lit(0))
+    return docs.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
