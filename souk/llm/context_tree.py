@@ -1,10 +1,9 @@
-"""Variable-order context trees over the bytes of words, kept as flat arrays.
+"""Variable-order context trees over symbols of one byte, kept as flat arrays.
 
-A text is read as its words, each closed by a blank, then one end mark. A
-context is the run of up to ``depth`` symbols before a symbol; it stops at the
-start of the word, so it never reaches into another word or text. The tree maps
-each context to a node with the cost in bits of every symbol after it, one
-column per model. Scoring walks all symbols of many texts at once.
+A context is the run of up to ``depth`` symbols before a symbol. It stops at a
+blank or end mark, so it never reaches into another text. The tree maps each
+context to a node with the cost in bits of every symbol after it, one column per
+model. Scoring walks all symbols of many texts at once.
 """
 
 from __future__ import annotations
@@ -17,8 +16,11 @@ BLANK, END = 0, 1
 _DEAD = 1  # node 0 is the root; the walk stays in node 1 once a context is unknown
 
 
-def symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all texts in a row, and where each text begins."""
+def letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts in a row, and where each text begins.
+
+    A text is its words, each closed by a blank, then one end mark.
+    """
     sizes = words.ends - words.starts
     after = np.cumsum(sizes + 1)
     begins = after - sizes - 1 + words.text  # one end mark for each text before
@@ -51,13 +53,14 @@ class ContextTree:
     ``counts`` has a row per gram and a column per model. With ``gain`` unset,
     every context is kept and unseen symbols escape to the next shorter context
     (prediction by partial matching, escape method C, seen symbols excluded).
-    With ``gain`` set, each distribution is smoothed by the shorter context's,
-    and a context is kept only if its symbols would cost at least ``gain`` bits
-    more under the shorter one, or if a longer context is kept.
+    With ``gain`` set, each distribution is smoothed by the shorter context's, the
+    more the more kinds of symbols it has. A context is kept only if it saves
+    ``gain`` times the bits that it takes to state its distribution (half the log
+    of its count for each kind of symbol), or if a longer context is kept.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int,
-                 gain: float | None = None, least: int = 1, prior: float = 4.0):
+                 gain: float | None = None, least: int = 1):
         self.depth, models = depth, counts.shape[1]
         seen = np.unique(keys & np.uint64(255)).astype(np.int64)
         self.of = np.full(256, len(seen), np.int32)  # the last number: any byte never seen
@@ -67,7 +70,7 @@ class ContextTree:
         uniform = np.full((width, models), 1.0 / width, np.float32)
         dense = np.zeros((1, width, models), np.float32)
         np.add.at(dense[0], symbol, counts)
-        chances = [_blend(dense, uniform[None], gain, prior), np.ones((1, width, models), np.float32)]
+        chances = [_blend(dense, uniform[None], gain), np.ones((1, width, models), np.float32)]
         children = [np.full((2, width), _DEAD, np.int32)]
         parents, letters, kept = [], [], [np.ones(2, bool)]
         context, ids, total = keys >> np.uint64(8), np.zeros(len(keys), np.int64), 2
@@ -93,9 +96,11 @@ class ContextTree:
             dense = np.zeros((len(parent), width, models), np.float32)
             chosen = ids >= 0
             np.add.at(dense, (ids[chosen], symbol[chosen]), counts[chosen])
-            here = _blend(dense, above[parent], gain, prior)
-            better = (dense * np.log2(here / above[parent])).sum(axis=(1, 2))
-            kept.append(better >= gain if gain is not None else np.ones(len(parent), bool))
+            here = _blend(dense, above[parent], gain)
+            saved = (dense * np.log2(here / above[parent])).sum(axis=(1, 2))
+            kinds, seen_here = (dense > 0).sum(axis=(1, 2)), dense.sum(axis=(1, 2))
+            kept.append(saved >= gain * kinds * np.log2(seen_here + 1) / 2 if gain is not None
+                        else np.ones(len(parent), bool))
             parents.append(parent + base)
             letters.append(letter)
             chances.append(here)
@@ -124,9 +129,8 @@ class ContextTree:
         # A byte that training never saw must also say which of 256 it is.
         self.bits[self.width - 1::self.width] += 8
 
-    def costs(self, words: Words) -> np.ndarray:
-        """Bits of each text under each model."""
-        text, begins = symbols(words)
+    def costs(self, text: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Bits under each model of each text; ``begins`` says where texts begin."""
         own = self.of[text]
         node = np.zeros(len(own), np.int32)
         state = node.copy()
@@ -139,12 +143,12 @@ class ContextTree:
                                dtype=np.float64)
 
 
-def _blend(counts: np.ndarray, above: np.ndarray, gain: float | None, prior: float) -> np.ndarray:
+def _blend(counts: np.ndarray, above: np.ndarray, gain: float | None) -> np.ndarray:
     """Symbol chances of contexts (nodes, symbols, models) from counts and the shorter context's."""
     total = counts.sum(axis=1, keepdims=True)
-    if gain is not None:
-        return (counts + prior * above) / (total + prior)
     kinds = (counts > 0).sum(axis=1, keepdims=True)
+    if gain is not None:
+        return (counts + (kinds + 1) * above) / (total + kinds + 1)
     unseen = np.where(counts > 0, 0, above)
     rest = unseen.sum(axis=1, keepdims=True)
     escape = np.where(rest > 0, kinds / np.maximum(total + kinds, 1), 0)

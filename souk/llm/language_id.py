@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.context_tree import ContextTree, grams, symbols
+from souk.llm.context_tree import ContextTree, grams, letters
 from souk.llm.words import Words, slices
 
 DEPTH = 3
@@ -40,7 +40,7 @@ class LanguageModel:
                 found[t] = any(c.isalpha() for c in texts[t].as_py())
         if self.tree is None:
             return [UNKNOWN] * len(found), [0.0] * len(found), [0.0] * len(found)
-        bits = self.tree.costs(words)
+        bits = self.tree.costs(*letters(words))
         best = bits.argmin(axis=1)
         least = bits.min(axis=1)
         belief = 1 / np.exp2(np.clip(least[:, None] - bits, -1000, 0)).sum(axis=1)
@@ -74,7 +74,7 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         for batch in batches:
             lang = np.array([langs.index(x) for x in batch["lang"].to_pylist()], np.int64)
             for i, j in slices(batch["text"]):
-                text, begins = symbols(Words(batch["text"].slice(i, j - i), LETTERS))
+                text, begins = letters(Words(batch["text"].slice(i, j - i), LETTERS))
                 own = np.repeat(lang[i:j], np.diff([*begins, len(text)]))
                 for k in np.unique(own):
                     keys, n = np.unique(grams(text, DEPTH)[own == k], return_counts=True)

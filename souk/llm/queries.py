@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from souk.llm.chat_templates import format_conversations, read_turns, unescape
 from souk.llm.decontamination import find_contamination
+from souk.llm.jaccard_join import link_similar
 from souk.llm.language_id import identify_language, train_languages
 from souk.llm.licenses import COUNTED, scan_licenses
 from souk.llm.source_mixing import WORD as BLANK_PARTED_WORD
 from souk.llm.source_mixing import mix_sources
 from souk.llm.substring_dedup import remove_repeats
+from souk.llm.suffix_lm import score_texts, train_suffix_tree
 from souk.llm.toxicity import grade_toxicity, train_severity
 
 
@@ -79,3 +86,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(BLANK_PARTED_WORD), F.lit(0))
     return docs.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log chances of every document by a suffix tree and by word frequency; a fifth is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
+    tree = train_suffix_tree(docs.where(~F.col("held_out")))
+    return score_texts(docs, tree, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85% of their four-word runs."""
+    return link_similar(_table(spark, tables_dir, "documents"), percent=85, shingle_words=4)
+
+
+@F.arrow_udf(StructType([StructField("n_turns", LongType()), StructField("turns_sha256", StringType()),
+                         StructField("loss_chars", LongType()), StructField("loss_sha256", StringType())]))
+def _read_back(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Digests of the turns and of the text to learn, from a formatted conversation alone."""
+    rows = []
+    for text, learn in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        turns = read_turns(text)
+        learned = "".join(unescape(text[s["start"]:s["end"]]) for s in learn)
+        said = "".join(f"{role}\n{says}\n" for role, says in turns)
+        rows.append({"n_turns": len(turns), "turns_sha256": hashlib.sha256(said.encode()).hexdigest(),
+                     "loss_chars": len(learned), "loss_sha256": hashlib.sha256(learned.encode()).hexdigest()})
+    return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                                     ("loss_chars", pa.int64()), ("loss_sha256", pa.string())]))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation formatted for training, as digests read back from the formatted text."""
+    out = format_conversations(turns)
+    return out.withColumn("_back", _read_back("formatted", "learn")).select(
+        "conv_id", "_back.*", F.char_length("formatted").cast("long").alias("formatted_chars"))
