@@ -1,0 +1,46 @@
+"""Remove word passages that an earlier document also holds.
+
+The search doubles its window. It starts at half the passage length: each
+passage names the half-length window with the least hash inside it, and only
+passages whose named window also stands in another document stay candidates.
+Those are then compared at full length, where the earliest document that holds
+a passage keeps it. Most text drops out at the first length, which moves one
+window in four, and no repeat can be missed, because equal passages name equal
+windows.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from souk.llm.pooling import (
+    answer, answers_of, ask, asked_schema, column, count_chunks, in_chunks)
+from souk.llm.words import BLANK_PARTED, Words, slices
+
+
+class _Passages:
+    """Passages of ``length`` words in the documents of a chunk."""
+
+    def __init__(self, chunk: pa.Table, id_col: str, text_col: str, length: int):
+        self.length, self.texts = length, column(chunk, text_col)
+        self.ids = column(chunk, id_col).fill_null(np.iinfo(np.int64).max).to_numpy()
+        half = (length + 1) // 2
+        named, hashes, self.own = [], [], []
+        self.parts = []
+        for i, j in slices(self.texts):
+            words = Words(self.texts.slice(i, j - i), BLANK_PARTED, lower=False)
+            at, whole = words.windows(length)
+            _, halves = _all_windows(words, half)
+            least = halves[at] if len(at) else np.zeros(0, np.uint64)
+            for k in range(1, length - half + 1):
+                least = np.minimum(least, halves[at + k])
+            self.parts.append((i, words, at))
+            named.append(least)
+            hashes.append(whole)
+            self.own.append(self.ids[i + words.text[at]])
+        join = lambda arrays, kind: np.concatenate(arrays) if arrays else np.zeros(0, kind)
+        self.named, self.hashes = join(named, np.uint64), join(hashes, np.uint64)
+        self.own = join(self.own, np.int64)
