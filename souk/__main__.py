@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--shared", help="shared folder for lineage cuts (spark.checkpoint.dir)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "show"])
     run.add_argument("--master", default=None, help="Spark master; default from spark-submit")
-    run.add_argument("--partitions", type=int, default=200, help="shuffle partitions")
+    run.add_argument("--partitions", type=int, default=None,
+                     help="shuffle partitions; default from spark-submit")
     args = parser.parse_args(argv)
 
     if args.command == "list":

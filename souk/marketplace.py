@@ -111,6 +111,11 @@ class Marketplace:
     def fact_orders(self) -> DataFrame:
         return star.fact_orders(self.orders, self.customers, self.items, self.reviews)
 
+    @cached_property
+    def sold_items(self) -> DataFrame:
+        """Items with their orders and customers only, for reports without products or sellers."""
+        return star.items_with_orders(self.items, self.orders, self.customers)
+
     @cached_property
     def fact_items(self) -> DataFrame:
         return star.fact_order_items(self.items, self.orders, self.customers, self.products,

@@ -1,8 +1,9 @@
 """Upserts into a current-state table keyed by order id.
 
-Each key keeps the row from the latest batch; within one batch the row that
-got furthest (delivered, then carrier, then approval time) wins, and exact
-ties go to the larger row hash so the result never depends on partitioning.
+Each key keeps the row that got furthest: a delivered one, then one that ended
+without delivery, then by carrier and approval time. Among equals the latest batch
+wins, then the larger row hash, so the result depends neither on the order of
+arrival of old snapshots nor on partitioning.
 The winner is chosen with ``max_by`` in a grouped aggregation, which
 combines on the map side, so a key re-sent many times costs one row per
 task in the shuffle.
@@ -13,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.parse import parse_timestamp
+
 
 def merge_order_snapshots(current: DataFrame, updates: DataFrame,
                           batch_col: str = "batch_id", key: str = "order_id") -> DataFrame:
     """Current state after applying ``updates`` to ``current`` (same columns, with batch_col)."""
     both = current.unionByName(updates)
     data_cols = [c for c in both.columns]
+    status = F.coalesce(F.lower(F.trim("order_status")), F.lit(""))
     progress = F.struct(
+        ((status == "delivered")
+         | parse_timestamp("order_delivered_customer_date").isNotNull()).alias("_d"),
+        status.isin("canceled", "unavailable").alias("_e"),
+        parse_timestamp("order_delivered_carrier_date").isNotNull().alias("_c"),
+        parse_timestamp("order_approved_at").isNotNull().alias("_a"),
         F.col(batch_col),
-        F.col("order_delivered_customer_date").isNotNull().alias("_d"),
-        F.col("order_delivered_carrier_date").isNotNull().alias("_c"),
-        F.col("order_approved_at").isNotNull().alias("_a"),
         F.xxhash64(*[F.col(c) for c in data_cols]).alias("_h"))
     winner = both.groupBy(key).agg(F.max_by(F.struct(*data_cols), progress).alias("_row"))
     return winner.select("_row.*")

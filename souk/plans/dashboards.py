@@ -26,6 +26,35 @@ def kpi_measures(fact_orders: DataFrame, by: list[str]) -> DataFrame:
         *[F.asc_nulls_last(c) for c in by])
 
 
+def kpi_measures_by_category(fact_orders: DataFrame, items: DataFrame,
+                             products: DataFrame) -> DataFrame:
+    """The ten measures and freight of delivered orders, sliced by English product category.
+
+    An order counts once in each category that it contains: with the revenue and
+    freight of those items, and with its whole delivery and review. Items without a
+    known product, and orders without items, fall in the NULL category.
+    """
+    category = "product_category_name_english"
+    parts = items.join(products.select("product_id", category), "product_id", "left").groupBy(
+        "order_id", category).agg(
+        F.sum("price").alias("total_revenue"), F.sum("freight_value").alias("total_freight"),
+        F.sum("item_total_value").alias("total_order_value"))
+    orders = delivered(fact_orders).drop("total_revenue", "total_freight", "total_order_value")
+    sliced = orders.join(parts, "order_id", "left")
+    people = (sliced.where(F.col("customer_unique_id").isNotNull())
+              .groupBy(category, "customer_unique_id").agg(F.countDistinct("order_id").alias("_n"))
+              .groupBy(F.col(category).alias("_slice")).agg(
+                  F.count(F.lit(1)).alias("_people"), F.sum((F.col("_n") > 1).cast("long")).alias("_again")))
+    measures = kpi_measures(sliced, [category])
+    repeat = percentage(F.col("_again"), F.col("_people")).alias("repeat_customer_percentage")
+    order = [category, "total_orders", "unique_customers", "repeat_customer_percentage",
+             "total_revenue", "total_freight", "gmv", "average_order_value", "average_review_score",
+             "late_delivery_percentage", "on_time_delivery_percentage", "low_review_percentage"]
+    return measures.drop("repeat_customer_percentage").join(
+        people, measures[category].eqNullSafe(people["_slice"]), "left").select(
+        "*", repeat).select(*order).orderBy(F.asc_nulls_last(category))
+
+
 def order_seller_states(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Distinct (order_id, seller_state) pairs of the sellers that shipped each order.
 

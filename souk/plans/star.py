@@ -69,18 +69,24 @@ def _orders_customers(orders: DataFrame, customers: DataFrame,
     return orders.join(cust, "customer_id", "left")
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                     products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Item-grain fact, 31 columns: each clean item with order, customer, product, seller."""
+def items_with_orders(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each clean item with the columns of its order and customer."""
     order_side = _orders_customers(
         orders.select("order_id", "customer_id", "order_status", *ORDER_TIMES, *CALENDAR,
                       *DELIVERY),
         customers, ["customer_unique_id", "customer_city", "customer_state"])
-    with_orders = items.join(order_side, "order_id", "left")
+    return items.join(order_side, "order_id", "left")
+
+
+def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                     products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Item-grain fact, 31 columns: each clean item with order, customer, product, seller."""
+    # Products grow with the data and no one is very hot, so they are not repeated for
+    # salting; adaptive execution splits what skew there is. Sellers are few, some very hot.
+    with_products = items_with_orders(items, orders, customers).join(
+        products.select("product_id", "product_category_name", "product_category_name_english"),
+        "product_id", "left")
     item_key = ["order_id", "order_item_id"]
-    with_products = salted_left_join(
-        with_orders, products.select("product_id", "product_category_name",
-                                     "product_category_name_english"), "product_id", item_key)
     joined = salted_left_join(with_products, sellers.select("seller_id", "seller_city",
                                                              "seller_state"),
                               "seller_id", item_key)

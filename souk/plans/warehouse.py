@@ -116,16 +116,17 @@ def warehouse_layout(spark: SparkSession, clean_dir: str, namespace: str, locati
     Orders are partitioned by ``purchase_year_month`` (month filters prune
     whole folders) and all four order-keyed tables are bucketed and sorted by
     order_id with the same bucket count, so joins on order_id read matching
-    buckets without a shuffle. Returns one row per stored table: its layout
+    buckets without a shuffle. Rows are dealt by bucket before the write, so each
+    month and bucket is one file; size ``buckets`` to the data. Returns one row per stored table: its layout
     and row count.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     clean = read_clean_tables(spark, clean_dir)
-    (clean["orders"].write.mode("overwrite").format("parquet")
+    (clean["orders"].repartition(buckets, "order_id").write.mode("overwrite").format("parquet")
      .partitionBy("purchase_year_month").bucketBy(buckets, "order_id").sortBy("order_id")
      .option("path", f"{location}/orders").saveAsTable(f"{namespace}.orders"))
     for name in ORDER_KEYED:
-        (clean[name].write.mode("overwrite").format("parquet")
+        (clean[name].repartition(buckets, "order_id").write.mode("overwrite").format("parquet")
          .bucketBy(buckets, "order_id").sortBy("order_id")
          .option("path", f"{location}/{name}").saveAsTable(f"{namespace}.{name}"))
     rows = []

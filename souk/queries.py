@@ -5,7 +5,7 @@ tables (``order_headers.parquet``, ``customers.parquet`` and so on) and
 returns the result as a DataFrame. Most return a lazy plan. Queries that rank
 globally (RFM scores, the train/test split), train models or write job
 outputs run those steps when called, and return a frame over their results.
-Clean tables are cached per session and folder; ``release`` drops them.
+Each call reads the tables as they are at that time.
 """
 
 from __future__ import annotations
@@ -25,24 +25,9 @@ RAW_TABLE_ORDER = ["order_headers", "customers", "order_items", "payments", "rev
                    "products", "product_categories", "sellers", "geolocation"]
 
 
-_SESSIONS: dict[tuple[str, str], Marketplace] = {}
-
-
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
-    """The session's marketplace over ``tables_dir``; clean tables are cached once."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _SESSIONS:
-        _SESSIONS[key] = Marketplace(spark, tables_dir, cache=True)
-    return _SESSIONS[key]
-
-
-def release(spark: SparkSession) -> None:
-    """Drop every cached clean table and trained model of this session."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _SESSIONS if k[0] == app]:
-        _SESSIONS.pop(key).release()
-    for key in [k for k in _TRAINED if k[0] == app]:
-        _TRAINED.pop(key)
+    """The marketplace as the files of ``tables_dir`` are now; reads stay lazy and pruned."""
+    return Marketplace(spark, tables_dir)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -124,7 +109,7 @@ def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.monthly_revenue(_m(spark, tables_dir).fact_items)
+    return analyses.monthly_revenue(_m(spark, tables_dir).sold_items)
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +179,11 @@ def kpi_measures_by_seller_state(spark: SparkSession, tables_dir: str) -> DataFr
     return dashboards.kpi_measures_by_seller_state(m.fact_orders, m.items, m.sellers)
 
 
+def kpi_measures_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.kpi_measures_by_category(m.fact_orders, m.items, m.products)
+
+
 # --------------------------------------------------------------------- RFM
 
 def customer_rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,16 +262,9 @@ def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame
     return models.coefficient_table(model, fitted.names, spark)
 
 
-_TRAINED: dict[tuple[str, str], models.TrainedModels] = {}
-
-
 def trained_models(spark: SparkSession, tables_dir: str) -> models.TrainedModels:
-    """Both models trained on the split of ``tables_dir``, fitted once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _TRAINED:
-        split = features.stratified_split(low_review_dataset(spark, tables_dir))
-        _TRAINED[key] = models.train_both(split)
-    return _TRAINED[key]
+    """Both models trained on the split of ``tables_dir``."""
+    return models.train_both(features.stratified_split(low_review_dataset(spark, tables_dir)))
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +315,9 @@ def raw_source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews written as a headed CSV folder and read back with the clean types."""
     out = job_dir(spark, "clean_csv_round_trip", fresh=True)
-    files.csv_sink(_m(spark, tables_dir).reviews, out)
+    reviews = _m(spark, tables_dir).reviews
+    files.csv_sink(reviews.limit(0), out)  # the folder exists, and its contents are replaced
+    files.csv_sink(reviews, out)
     return files.typed_reload(spark, out, CLEAN_SCHEMAS["reviews"])
 
 
@@ -371,7 +356,7 @@ def rfm_segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return insights.business_insights(
-        analyses.monthly_revenue(m.fact_items), analyses.category_performance(m.fact_items),
+        analyses.monthly_revenue(m.sold_items), analyses.category_performance(m.fact_items),
         analyses.revenue_by_customer_state(m.fact_orders),
         analyses.delivery_performance_by_state(m.fact_orders),
         analyses.review_delay_impact(m.fact_reviews),
@@ -381,7 +366,7 @@ def business_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return insights.executive_summary(
-        analyses.executive_kpis(m.fact_orders), analyses.monthly_revenue(m.fact_items),
+        analyses.executive_kpis(m.fact_orders), analyses.monthly_revenue(m.sold_items),
         analyses.category_performance(m.fact_items),
         analyses.revenue_by_customer_state(m.fact_orders),
         rfm_segment_summary(spark, tables_dir), select_best_model(spark, tables_dir))

@@ -24,17 +24,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "souk",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     With ``master`` None the master comes from the launcher (spark-submit);
-    on a cluster, size ``shuffle_partitions`` to the data, not the cores.
+    without ``shuffle_partitions`` the launcher's setting, or Spark's own, holds.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():

@@ -30,7 +30,7 @@ from souk.schemas import RAW_SCHEMAS
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     """A raw table read as a stream of Parquet files landing in ``source_dir``."""
     return (spark.readStream.schema(RAW_SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_batch)
@@ -82,14 +82,15 @@ def _snapshot(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------- order KPIs
 
 def run_order_stream_kpis(spark: SparkSession, source_dir: str, tables_dir: str,
-                          out_dir: str) -> None:
+                          out_dir: str,
+                          files_per_batch: int = 1000) -> None:
     """Keep the headline delivered-order KPIs current as order header files arrive."""
     m = Marketplace(spark, tables_dir)
     customers = _static(m.customers.select("customer_id", "customer_unique_id"),
                         out_dir, "customers")
     totals = _static(star.order_item_totals(m.items), out_dir, "item_totals")
     reviews = _static(star.order_review_summary(m.reviews), out_dir, "review_summary")
-    raw = file_stream(spark, source_dir, "order_headers")
+    raw = file_stream(spark, source_dir, "order_headers", files_per_batch)
     rows = analyses.delivered(cleaning.clean_orders(raw))
     facts = (rows.join(totals, "order_id", "left").join(reviews, "order_id", "left")
              .join(customers, "customer_id", "left"))
@@ -117,12 +118,13 @@ def order_stream_kpis_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------- review delay impact
 
 def run_review_stream_delay_impact(spark: SparkSession, source_dir: str, tables_dir: str,
-                                   out_dir: str) -> None:
+                                   out_dir: str,
+                                   files_per_batch: int = 1000) -> None:
     """Keep review volume and scores per delay bucket current as review files arrive."""
     m = Marketplace(spark, tables_dir)
     orders = _static(m.orders, out_dir, "orders")
     customers = _static(m.customers, out_dir, "customers")
-    reviews = cleaning.clean_reviews(file_stream(spark, source_dir, "reviews"))
+    reviews = cleaning.clean_reviews(file_stream(spark, source_dir, "reviews", files_per_batch))
     facts = star.fact_reviews(reviews, orders, customers)
     agg = (facts.withColumn("delay_bucket", analyses.delay_bucket(F.col("delivery_delay_days")))
            .groupBy("delay_bucket").agg(*analyses.review_delay_aggregates()))
@@ -138,12 +140,13 @@ def review_stream_delay_impact_result(spark: SparkSession, out_dir: str) -> Data
 # ------------------------------------------------------- payment type totals
 
 def run_payment_stream_type_totals(spark: SparkSession, source_dir: str, tables_dir: str,
-                                   out_dir: str) -> None:
+                                   out_dir: str,
+                                   files_per_batch: int = 1000) -> None:
     """Keep payment totals per type current as payment files arrive."""
     m = Marketplace(spark, tables_dir)
     orders = _static(m.orders, out_dir, "orders")
     customers = _static(m.customers, out_dir, "customers")
-    raw = file_stream(spark, source_dir, "payments")
+    raw = file_stream(spark, source_dir, "payments", files_per_batch)
     facts = star.fact_payments(cleaning.clean_payments(raw), orders, customers)
     sums = facts.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("payment_value").alias("_value"),
@@ -171,14 +174,15 @@ def payment_stream_type_totals_result(spark: SparkSession, out_dir: str) -> Data
 # ---------------------------------------------------------- monthly revenue
 
 def run_item_stream_monthly_revenue(spark: SparkSession, source_dir: str, tables_dir: str,
-                                    out_dir: str) -> None:
+                                    out_dir: str,
+                                    files_per_batch: int = 1000) -> None:
     """Keep delivered revenue per purchase month current as item files arrive."""
     m = Marketplace(spark, tables_dir)
     orders = _static(m.orders, out_dir, "orders")
     customers = _static(m.customers, out_dir, "customers")
     products = _static(m.products, out_dir, "products")
     sellers = _static(m.sellers, out_dir, "sellers")
-    raw = file_stream(spark, source_dir, "order_items")
+    raw = file_stream(spark, source_dir, "order_items", files_per_batch)
     facts = analyses.delivered(star.fact_order_items(cleaning.clean_order_items(raw), orders,
                                                      customers, products, sellers))
     sums = facts.groupBy("purchase_year_month").agg(
@@ -209,9 +213,10 @@ def item_stream_monthly_revenue_result(spark: SparkSession, out_dir: str) -> Dat
 
 # ------------------------------------------------------ daily status counts
 
-def run_daily_order_status_stream(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+def run_daily_order_status_stream(spark: SparkSession, source_dir: str, out_dir: str,
+                                  files_per_batch: int = 1000) -> None:
     """Count order rows per purchase day and cleaned status as order header files arrive."""
-    rows = cleaning.clean_orders(file_stream(spark, source_dir, "order_headers"))
+    rows = cleaning.clean_orders(file_stream(spark, source_dir, "order_headers", files_per_batch))
     counts = rows.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"),
                           "order_status").agg(F.count(F.lit(1)).alias("order_rows"))
     _run(counts, out_dir, "counts")

@@ -68,3 +68,23 @@ def test_freight_routes_keep_unknown_states_apart(spark):
     assert same.freight_share_percentage == 13.0 and same.average_freight_per_item == 6.5
     assert got[("SP", False)].freight_share_percentage == 40.0
     assert got[("SP", None)].total_price == 40.0
+
+
+def test_category_slices_count_each_order_once_per_category(spark):
+    from souk.plans.dashboards import kpi_measures_by_category
+
+    # Made up: order 1 has two toys and a book, order 2 (same person) a toy, order 3 no items.
+    orders = spark.createDataFrame(
+        [("1", "p", 5.0, 1, 0, 0), ("2", "p", 3.0, 0, 1, 0), ("3", "q", 1.0, 0, 1, 1)],
+        "order_id string, customer_unique_id string, review_score double, is_late_delivery int, "
+        "is_on_time_delivery int, is_low_review int").selectExpr(
+        "*", "'delivered' as order_status", "99.0 as total_revenue", "9.0 as total_freight", "108.0 as total_order_value")
+    items = spark.createDataFrame(
+        [("1", "t"), ("1", "t"), ("1", "b"), ("2", "t")], "order_id string, product_id string").selectExpr(
+        "*", "cast(10 as decimal(12,2)) as price", "cast(1 as decimal(12,2)) as freight_value",
+        "cast(11 as decimal(12,2)) as item_total_value")
+    products = spark.createDataFrame([("t", "toys"), ("b", "books")],
+                                     "product_id string, product_category_name_english string")
+    rows = [tuple(r)[:8] for r in kpi_measures_by_category(orders, items, products).collect()]
+    assert rows == [("books", 1, 1, 0.0, 10.0, 1.0, 11.0, 10.0), ("toys", 2, 1, 100.0, 30.0, 3.0, 33.0, 15.0),
+                    (None, 1, 1, 0.0, 0.0, 0.0, 0.0, 0.0)]

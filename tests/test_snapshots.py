@@ -36,3 +36,11 @@ def test_merge_is_idempotent(spark):
     once = merge_order_snapshots(rows, rows.limit(0))
     twice = merge_order_snapshots(once, rows.limit(0))
     assert [tuple(r) for r in once.collect()] == [tuple(r) for r in twice.collect()]
+
+
+def test_old_snapshot_in_a_later_batch_does_not_undo_delivery(spark):
+    delivered = spark.createDataFrame(
+        [_row("o1", " Delivered ", "2024-01-02 00:00:00", "2024-01-09 00:00:00", 0)], SCHEMA)
+    late = spark.createDataFrame([_row("o1", "shipped", "2024-01-02 00:00:00", None, 5)], SCHEMA)
+    for first, then in ((delivered, late), (late, delivered)):
+        assert merge_order_snapshots(first, then).first()["order_status"] == " Delivered "
