@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 1024
+#: Up to so many sources, their plans go to every task; a very large source then moves no rows.
+FEW_SOURCES = 100_000
 _INPUT, _SIZE, _SOURCE, _BIN = "_input", "_size", "_source", "_bin"
 
 
@@ -82,6 +84,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0,
               .select(_SOURCE, F.col(_BIN).alias("_border"),
                       ((F.col("_goal") - F.col("_ahead")) / F.col("_words")).alias("_part")))
     plans = _same_source(plans, border, "left")
+    if docs.select(source_col).distinct().count() <= FEW_SOURCES:
+        plans = F.broadcast(plans)  # otherwise adaptive execution splits large sources
     extra = (F.when(F.col(_BIN) < F.col("_border"), F.col(_SIZE))
              .when(F.col(_BIN) == F.col("_border"), F.round(F.col("_part") * F.col(_SIZE)))
              .otherwise(0))
