@@ -2,8 +2,9 @@
 
 A pair that is similar enough must share a token among the first few of both
 documents, in any order of tokens that is the same for all documents. Two such
-orders are used. Each puts its own quarter of all tokens first, the rarest
-leading, by document counts over the whole corpus (``pooling``). So most
+orders are used. Both put three eighths of all tokens first, the rarest leading,
+by document counts over the whole corpus (``pooling``), and each breaks ties in
+its own way. So most
 documents show only tokens that no other one has, and drop out at once; the
 others are candidates only with partners that both orders find.
 
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
 from souk.llm.pooling import ASKED, answer, answers_of, ask, column, count_chunks, in_chunks
-from souk.llm.words import BLANK_PARTED, Words
+from souk.llm.words import BLANK_PARTED, Words, mix
 from souk.session import ensure_checkpoint_dir
 
 ORDERS = 2
-_QUARTERS = np.uint64(3)  # the low two bits of a token name its quarter
+_EIGHTHS, _COUNTED = np.uint64(7), 3  # tokens are counted if their low bits are under 3
 _COMMON = 32  # candidates above which a token makes a cluster instead of pairs
 _TILE = 1000
+#: Ids that may go to every task, about 30 MB; more are joined by shuffling.
+FEW_IDS = 1_000_000
 _SETS = "id long, n long, tokens binary, first0 array<long>, first1 array<long>"
 
 
@@ -44,22 +47,21 @@ class _Sets:
         new[1:] = (text[1:] != text[:-1]) | (tokens[1:] != tokens[:-1])
         self.text, self.tokens = text[new], tokens[new]
         self.sizes = np.bincount(self.text, minlength=len(words.counts))
-        self.counted = np.flatnonzero((self.tokens & _QUARTERS) < ORDERS)
+        self.counted = np.flatnonzero((self.tokens & _EIGHTHS) < _COUNTED)
         self.keys, self.of = np.unique(self.tokens[self.counted], return_inverse=True)
 
 
 def _first_tokens(sets: _Sets, docs: np.ndarray, percent: int, order: int) -> list[list[int] | None]:
     """Per text, the tokens it must share under one order, or None if all are its own."""
     needed = sets.sizes - (percent * sets.sizes + 99) // 100 + 1
-    own = (docs == 1) & ((sets.tokens & _QUARTERS) == order)
-    alone = np.bincount(sets.text[own], minlength=len(sets.sizes))
+    alone = np.bincount(sets.text[docs == 1], minlength=len(sets.sizes))
     out: list[list[int] | None] = [None] * len(sets.sizes)
     ends = np.cumsum(sets.sizes)
     for t in np.flatnonzero((sets.sizes > 0) & (alone < needed)):
         part = slice(ends[t] - sets.sizes[t], ends[t])
         tokens, near = sets.tokens[part], docs[part]
-        leads = (tokens & _QUARTERS) == order
-        first = np.lexsort((tokens, np.where(near > 0, near, np.iinfo(np.int64).max), ~leads))[:needed[t]]
+        ties = mix(tokens + np.uint64(order))
+        first = np.lexsort((ties, np.where(near > 0, near, np.iinfo(np.int64).max)))[:needed[t]]
         out[t] = tokens[first][near[first] != 1].view(np.int64).tolist()
     return out
 
@@ -184,5 +186,7 @@ def keep_one_per_group(docs: DataFrame, percent: int = 80, shingle_words: int =
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the least id of each group of linked documents; the same columns."""
     groups = link_similar(docs, percent, shingle_words, id_col, text_col)
-    others = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    others = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct().checkpoint()
+    if others.count() <= FEW_IDS:
+        others = F.broadcast(others)  # texts then stay where they are
     return docs.join(others, id_col, "left_anti").select(*docs.columns)
