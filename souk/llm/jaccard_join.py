@@ -161,11 +161,11 @@ def link_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     ensure_checkpoint_dir(docs.sparkSession)
     sets = candidate_sets(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                           percent, shingle_words).checkpoint()
-    named = sets.where("tokens is not null").select("id", F.md5("tokens").alias("digest"))
+    named = sets.where("tokens is not null").withColumn("digest", F.md5("tokens"))
     classes = named.groupBy("digest").agg(F.min("id").alias("same"))
     copies = named.join(classes, "digest").select("id", "same").distinct()
     firsts = copies.where("id = same").select("id")
-    chosen = sets.where("tokens is not null").join(firsts, "id", "left_semi").dropDuplicates(["id", "tokens"])
+    chosen = named.join(firsts, "id", "left_semi").dropDuplicates(["id", "digest"])
 
     clusters = _clusters(chosen).checkpoint()
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / _TILE).cast("int").alias("blocks"))
