@@ -95,12 +95,19 @@ def candidate_sets(docs: DataFrame, percent: int, shingle_words: int) -> DataFra
     return by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(choose, _SETS)
 
 
-def _partners(sets: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """(order, token, id, docs, hub): first tokens that several candidates have, how many have
+    each, and the least of them. Written once, as every step of the grouping reads it."""
+    tokens = sets.select("id", F.posexplode(F.array(*[f"first{k}" for k in range(ORDERS)])).alias("order", "first"))
+    tokens = tokens.select("order", F.explode("first").alias("token"), "id")
+    sizes = tokens.groupBy("order", "token").agg(F.count("*").alias("docs"), F.min("id").alias("hub"))
+    return tokens.join(sizes.where("docs > 1"), ["order", "token"]).checkpoint()
+
+
+def _partners(shared: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of candidates that share a first token of few candidates, and (id, hub) for the
     tokens of many: all that share one hang on the least of them."""
-    tokens = sets.select("id", F.explode(f"first{order}").alias("token"))
-    sizes = tokens.groupBy("token").agg(F.count("*").alias("docs"), F.min("id").alias("hub")).where("docs > 1")
-    shared = tokens.join(sizes, "token")
+    shared = shared.where(F.col("order") == order)
     few = shared.where(F.col("docs") <= _COMMON).select("token", "id")
     pairs = few.select("token", F.col("id").alias("a")).join(few.select("token", F.col("id").alias("b")), "token")
     return (pairs.where("a > b").select("a", "b").distinct(),
@@ -109,7 +116,8 @@ def _partners(sets: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
 
 def _clusters(sets: DataFrame) -> DataFrame:
     """(node, component): groups of candidates that hold every similar pair."""
-    (pairs, hubs), (other_pairs, other_hubs) = (_partners(sets, k) for k in range(ORDERS))
+    shared = _shared_tokens(sets)
+    (pairs, hubs), (other_pairs, other_hubs) = (_partners(shared, k) for k in range(ORDERS))
     crowded = other_hubs.select("id").distinct()
     # The second order must find a pair too: by a token of few, or by tokens of many at both ends.
     both = pairs.join(other_pairs, ["a", "b"]).unionAll(
