@@ -17,8 +17,15 @@ from souk.functions import (day_span, fold_text, normalize_code, parse_int, pars
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Drop rows that repeat another row exactly; NULLs compare equal."""
-    return df.dropDuplicates()
+    """Drop rows that repeat another row exactly; NULLs compare equal.
+
+    A stream has to remember every row it has seen, so it keeps only a 256-bit
+    digest of each. NULL, empty text and the borders of fields count in the digest.
+    """
+    if not df.isStreaming:
+        return df.dropDuplicates()
+    fields = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
+    return df.withColumn("_digest", F.sha2(fields, 256)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def _flag(cond: Column) -> Column:

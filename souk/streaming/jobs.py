@@ -1,8 +1,8 @@
 """Incremental versions of the analyses for raw rows that arrive as files over time.
 
 Each job reads one raw table as a file stream and the other tables whole.
-Exact repeats are removed by a stateful ``dropDuplicates`` over every raw
-column with no watermark, so copies count once however far apart they
+Exact repeats are removed by a stateful ``dropDuplicates`` over a digest of
+each raw row with no watermark, so copies count once however far apart they
 arrive, and rows arriving weeks late still count. Aggregates are stateful
 streaming aggregations in complete mode; each micro-batch replaces a small
 snapshot folder. Distinct counts, which a streaming aggregation cannot

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk import queries as q
+from souk.operators.cleaning import dedup_rows
 from souk.streaming import jobs
 from tests.compare import _norm
 from tests.conftest import tables
@@ -63,3 +64,17 @@ def test_daily_status_counts_sum_to_clean_rows(spark, scratch_dir):
                          "order_status").agg(F.count(F.lit(1)).alias("order_rows"))
     assert _rows(got) == _rows(want)
     assert got.agg(F.sum("order_rows")).first()[0] == clean.count()
+
+
+def test_stream_drops_only_exact_repeats(spark, scratch_dir):
+    rows = [("a", None), ("a", None), ("a", ""), ("a", "null"), ("a,b", "c"), ("a", "b,c"),
+            (None, "a"), ('a","b', "c"), ("a", 'b","c'), ("a", "")]
+    schema = "x string, y string"
+    for part in (rows[:5], rows[5:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
+    query = (dedup_rows(stream).writeStream.format("parquet").trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch_dir}/state").start(f"{scratch_dir}/out"))
+    query.awaitTermination()
+    found = [tuple(r) for r in spark.read.schema(schema).parquet(f"{scratch_dir}/out").collect()]
+    assert len(found) == len(set(rows)) and set(found) == set(rows)
