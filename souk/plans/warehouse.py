@@ -6,6 +6,8 @@ after a stop at any point converges to the same outputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,50 +41,48 @@ WAREHOUSE_VIEWS = [
     "review_delay_impact", "customer_rfm_base", "rfm_segments"]
 
 
-def _view_frames(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Star schema and reporting views over the loaded tables, in dependency order."""
-    v: dict[str, DataFrame] = {}
-    v["dim_customers"] = star.dim_customers(t["customers"])
-    v["dim_products"] = star.dim_products(t["products"])
-    v["dim_sellers"] = star.dim_sellers(t["sellers"])
-    v["dim_date"] = star.dim_date(t["orders"])
-    v["fact_order_items"] = star.fact_order_items(t["order_items"], t["orders"], t["customers"],
-                                                  t["products"], t["sellers"])
-    v["fact_orders"] = star.fact_orders(t["orders"], t["customers"], t["order_items"],
-                                        t["reviews"])
-    v["fact_payments"] = star.fact_payments(t["payments"], t["orders"], t["customers"])
-    v["fact_reviews"] = star.fact_reviews(t["reviews"], t["orders"], t["customers"])
-    v["executive_kpis"] = analyses.executive_kpis(v["fact_orders"])
-    v["monthly_revenue"] = analyses.monthly_revenue(v["fact_order_items"])
-    v["category_performance"] = analyses.category_performance(v["fact_order_items"])
-    v["revenue_by_customer_state"] = analyses.revenue_by_customer_state(v["fact_orders"])
-    v["delivery_performance_by_state"] = analyses.delivery_performance_by_state(
-        v["fact_orders"])
-    v["review_delay_impact"] = analyses.review_delay_impact(v["fact_reviews"])
-    v["customer_rfm_base"] = rfm.customer_rfm_base(v["fact_orders"])
-    v["rfm_segments"] = rfm.rfm_segments(rfm.rfm_scores(v["customer_rfm_base"]))
-    return v
-
-
-def warehouse_build(spark: SparkSession, clean_dir: str, namespace: str,
-                    location: str) -> dict[str, DataFrame]:
-    """Load the nine clean tables into ``namespace`` and define the star-schema views.
-
-    Tables are stored at ``location/<table>`` and registered in the catalog
-    namespace, replacing only these nine tables; other objects in the
-    namespace stay. The sixteen views are session views defined in
-    dependency order over the loaded tables. Returns the loaded tables.
+def _view_frames(t: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """How each view follows from the tables and views before it; ``t`` reads one by name."""
+    return {
+        "dim_customers": lambda: star.dim_customers(t("customers")),
+        "dim_products": lambda: star.dim_products(t("products")),
+        "dim_sellers": lambda: star.dim_sellers(t("sellers")),
+        "dim_date": lambda: star.dim_date(t("orders")),
+        "fact_order_items": lambda: star.fact_order_items(
+            t("order_items"), t("orders"), t("customers"), t("products"), t("sellers")),
+        "fact_orders": lambda: star.fact_orders(t("orders"), t("customers"), t("order_items"), t("reviews")),
+        "fact_payments": lambda: star.fact_payments(t("payments"), t("orders"), t("customers")),
+        "fact_reviews": lambda: star.fact_reviews(t("reviews"), t("orders"), t("customers")),
+        "executive_kpis": lambda: analyses.executive_kpis(t("fact_orders")),
+        "monthly_revenue": lambda: analyses.monthly_revenue(t("fact_order_items")),
+        "category_performance": lambda: analyses.category_performance(t("fact_order_items")),
+        "revenue_by_customer_state": lambda: analyses.revenue_by_customer_state(t("fact_orders")),
+        "delivery_performance_by_state": lambda: analyses.delivery_performance_by_state(t("fact_orders")),
+        "review_delay_impact": lambda: analyses.review_delay_impact(t("fact_reviews")),
+        "customer_rfm_base": lambda: rfm.customer_rfm_base(t("fact_orders")),
+        "rfm_segments": lambda: rfm.rfm_segments(rfm.rfm_scores(t("customer_rfm_base"))),
+    }
+
+
+def warehouse_build(spark: SparkSession, clean_dir: str, namespace: str, location: str) -> None:
+    """Load the nine clean tables into ``namespace`` and define the sixteen views there.
+
+    Tables are stored at ``location/<table>``. Each view's rows are computed once, from
+    the tables and views before it, and stored at ``location/views/<view>``; the view
+    reads them, so every session on the catalog sees the same figures until the next
+    refresh. Only these tables and views are replaced: other objects of the namespace
+    and the session's temporary views stay.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     clean = read_clean_tables(spark, clean_dir)
     for name in CLEAN_TABLES:
         (clean[name].write.mode("overwrite").format("parquet")
          .option("path", f"{location}/{name}").saveAsTable(f"{namespace}.{name}"))
-    loaded = {name: spark.table(f"{namespace}.{name}") for name in CLEAN_TABLES}
-    views = _view_frames(loaded)
-    for name in WAREHOUSE_VIEWS:
-        views[name].createOrReplaceTempView(name)
-    return loaded
+    for name, frame in _view_frames(lambda n: spark.table(f"{namespace}.{n}")).items():
+        path = f"{location}/views/{name}"
+        frame().write.mode("overwrite").parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
+        spark.catalog.refreshByPath(path)
 
 
 def warehouse_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
@@ -90,7 +90,7 @@ def warehouse_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
     rows = [spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(n).alias("object_name"), F.lit("table").alias("object_type"), "row_count")
         for n in CLEAN_TABLES]
-    rows += [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
+    rows += [spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(n).alias("object_name"), F.lit("view").alias("object_type"), "row_count")
         for n in WAREHOUSE_VIEWS]
     return union_all(rows)

@@ -38,6 +38,7 @@ def test_warehouse_refresh_counts_match_queries_and_rerun(spark, scratch_dir):
     spark.range(3).write.mode("overwrite").option(
         "path", os.path.join(scratch_dir, "other")).saveAsTable("wh_test.unrelated")
     loc = os.path.join(scratch_dir, "tables")
+    spark.range(2).createOrReplaceTempView("fact_orders")  # a user's own view of the same name
     first = {r.object_name: (r.object_type, r.row_count) for r in
              warehouse.warehouse_refresh(spark, clean, "wh_test", loc).collect()}
     second = {r.object_name: (r.object_type, r.row_count) for r in
@@ -48,6 +49,11 @@ def test_warehouse_refresh_counts_match_queries_and_rerun(spark, scratch_dir):
     assert first["fact_orders"][1] == q.fact_orders(spark, d).count()
     assert first["rfm_segments"][1] == q.customer_rfm_base(spark, d).count()
     assert first["executive_kpis"] == ("view", 1)
+    assert spark.table("fact_orders").count() == 2
+    spark.catalog.dropTempView("fact_orders")
+    other = spark.newSession()
+    assert all(other.table(f"wh_test.{v}").count() == first[v][1] for v in warehouse.WAREHOUSE_VIEWS)
+    assert _multiset(other.table("wh_test.monthly_revenue")) == _multiset(q.monthly_revenue(spark, d))
 
 
 def test_export_writes_thirteen_ordered_results(spark, scratch_dir):
