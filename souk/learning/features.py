@@ -1,9 +1,8 @@
 """Model table and its preprocessing.
 
-The preprocessing statistics are exact: medians and modes are Spark's exact
-percentile and mode aggregates (per-value counts merged across tasks, so
-memory follows the number of distinct values, not rows), and the deviation
-is the population one. Only these statistics reach the driver; the feature
+The preprocessing statistics are exact: medians come from value counts ranked
+across the cluster, modes are Spark's mode aggregate over the few category
+values, and the deviation is the population one. Only these statistics reach the driver; the feature
 vector itself is built by JVM expressions.
 """
 
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.ranking import global_rank
+from souk.operators.ranking import global_rank, medians
 from souk.operators.totals import attach_totals
 from souk.plans.analyses import delivered
 
@@ -198,8 +197,12 @@ class FittedFeatures:
 
 def impute_median(dataset: DataFrame) -> DataFrame:
     """Exact median of each numeric feature (mean of the two middle values for even counts)."""
-    agg = dataset.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES])
-    return _features_as_rows(agg, NUMERIC_FEATURES, "median")
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+             for c in NUMERIC_FEATURES]
+    # One empty value per feature: those without any value are listed too, with a NULL median.
+    listed = dataset.sparkSession.createDataFrame(
+        [(c, None) for c in NUMERIC_FEATURES], "feature string, value double")
+    return medians(dataset.select(F.inline(F.array(*pairs))).unionAll(listed), "feature", "value")
 
 
 def impute_mode(dataset: DataFrame) -> DataFrame:
@@ -218,32 +221,40 @@ def assemble_features(train: DataFrame, rows: DataFrame | None = None) -> DataFr
     return fit_features(train).transform(train if rows is None else rows)
 
 
-def fit_features(train: DataFrame) -> FittedFeatures:
-    """Fit medians, means, population deviations, modes and vocabularies on ``train``."""
-    stats = train.agg(
-        *[F.median(F.col(c).cast("double")).alias(f"med_{c}") for c in NUMERIC_FEATURES],
-        *[F.mode(c, True).alias(f"mode_{c}") for c in CATEGORICAL_FEATURES]).first()
-    medians = {c: stats[f"med_{c}"] for c in NUMERIC_FEATURES}
-    modes = {c: stats[f"mode_{c}"] for c in CATEGORICAL_FEATURES}
-    partial = FittedFeatures(medians, {}, {}, modes, {})
-    imputed = [partial.imputed(c).alias(c) for c in NUMERIC_FEATURES]
-    moments = train.select(*imputed).agg(
+def _modes(train: DataFrame) -> dict[str, str | None]:
+    return {r["feature"]: r["mode"] for r in impute_mode(train).collect()}
+
+
+def _vocabulary(train: DataFrame, modes: dict[str, str | None]) -> dict[str, list[str]]:
+    """Sorted values of each categorical feature once its gaps are filled."""
+    pairs = [F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c), F.lit(modes[c])).alias("value"))
+             for c in CATEGORICAL_FEATURES]
+    found = train.select(F.inline(F.array(*pairs))).where("value is not null").distinct().collect()
+    return {c: sorted(r["value"] for r in found if r["feature"] == c) for c in CATEGORICAL_FEATURES}
+
+
+def _scales(train: DataFrame) -> FittedFeatures:
+    """Medians, means and population deviations of ``train``; no categories."""
+    fitted = FittedFeatures({r["feature"]: r["median"] for r in impute_median(train).collect()}, {}, {}, {}, {})
+    moments = train.select(*[fitted.imputed(c).alias(c) for c in NUMERIC_FEATURES]).agg(
         *[F.avg(c).alias(f"mean_{c}") for c in NUMERIC_FEATURES],
         *[F.stddev_pop(c).alias(f"std_{c}") for c in NUMERIC_FEATURES]).first()
-    means = {c: moments[f"mean_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-    stds = {c: moments[f"std_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-    vocab = {}
-    for c in CATEGORICAL_FEATURES:
-        filled = F.coalesce(F.col(c), F.lit(modes[c])) if modes[c] is not None else F.col(c)
-        values = (train.select(filled.alias("v")).where(F.col("v").isNotNull()).distinct()
-                  .orderBy("v").collect())
-        vocab[c] = [r["v"] for r in values]
-    return FittedFeatures(medians, means, stds, modes, vocab)
+    fitted.means = {c: moments[f"mean_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+    fitted.stds = {c: moments[f"std_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+    return fitted
+
+
+def fit_features(train: DataFrame) -> FittedFeatures:
+    """Fit medians, means, population deviations, modes and vocabularies on ``train``."""
+    fitted = _scales(train)
+    fitted.modes = _modes(train)
+    fitted.vocab = _vocabulary(train, fitted.modes)
+    return fitted
 
 
 def standard_scale(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
     """Mean and population deviation of each median-imputed numeric feature."""
-    fitted = fitted or fit_features(dataset)
+    fitted = fitted or _scales(dataset)
     spark = dataset.sparkSession
     return spark.createDataFrame(
         [(c, float(fitted.means[c]), float(fitted.stds[c])) for c in NUMERIC_FEATURES],
@@ -252,8 +263,7 @@ def standard_scale(dataset: DataFrame, fitted: FittedFeatures | None = None) ->
 
 def one_hot_encode(dataset: DataFrame, fitted: FittedFeatures | None = None) -> DataFrame:
     """(feature, value, position, indicator) of every one-hot column."""
-    fitted = fitted or fit_features(dataset)
-    rows = [(c, v, i, f"{c}_{v}") for c in CATEGORICAL_FEATURES
-            for i, v in enumerate(fitted.vocab[c])]
+    vocab = fitted.vocab if fitted else _vocabulary(dataset, _modes(dataset))
+    rows = [(c, v, i, f"{c}_{v}") for c in CATEGORICAL_FEATURES for i, v in enumerate(vocab[c])]
     return dataset.sparkSession.createDataFrame(
         rows, "feature string, value string, position int, indicator string")

@@ -44,6 +44,29 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank",
         "_mid", "_part", "_offset")
 
 
+def medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, median) of the non-NULL values of each key: the middle one, or the mean of two.
+
+    Values are counted, dealt by range and counted on within each partition, so no
+    task holds all distinct values of a key. A key with only NULL has a NULL median.
+    ``values`` must have few keys: counts per key and partition are broadcast.
+    """
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    counted = values.groupBy(key, value).agg(F.count(value).alias("_n"))
+    frozen = counted.repartitionByRange(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), key, value).withColumn(
+        "_part", F.spark_partition_id()).checkpoint()
+    held = frozen.groupBy(key, "_part").agg(F.sum("_n").alias("_held"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.select(key, "_part", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_held").over(Window.partitionBy(key)).alias("_total"))
+    up_to = F.sum("_n").over(Window.partitionBy(key, "_part").orderBy(value))
+    placed = frozen.join(F.broadcast(held), [key, "_part"]).withColumn("_last", F.col("_before") + up_to)
+    middle = placed.where("_last >= (_total + 1) div 2 and _last - _n < _total div 2 + 1")
+    return middle.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
 def tile_of_rank(rank: Column, n: Column, tiles: int = 5) -> Column:
     """The standard n-tile of rank r among n rows (the first n mod k tiles get one more row).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from souk.operators.ranking import add_tiles, global_rank
+from souk.operators.ranking import add_tiles, global_rank, medians
 
 
 def test_tiles_equal_ntile_for_small_sizes(spark):
@@ -55,3 +55,16 @@ def test_tiles_together_equal_separate_ntiles(spark):
     assert joined.count() == 137
     bad = joined.where((F.col("t_a_desc") != F.col("r1")) | (F.col("t_ab") != F.col("r2")))
     assert bad.count() == 0
+
+
+def test_medians_of_even_odd_tied_and_missing_values(spark):
+    rows = [("even", v) for v in (4.0, 1.0, 3.0, 2.0, None)] + [("odd", v) for v in (9.0, 7.0, 8.0)]
+    rows += [("tied", 5.0)] * 7 + [("tied", float(v)) for v in range(6, 12)] + [("none", None)]
+    got = {r.k: r.median for r in medians(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()}
+    assert got == {"even": 2.5, "odd": 8.0, "tied": 5.0, "none": None}
+
+
+def test_medians_equal_the_exact_aggregate(spark):
+    df = spark.range(5000).select((F.col("id") % 3).alias("k"), ((F.col("id") * 7919) % 1013 / 8).alias("v"))
+    got = {r.k: r.median for r in medians(df, "k", "v").collect()}
+    assert got == {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}
