@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Licence label, whole notice, and the phrase in it that must be present.
 TEMPLATES = (
-    ("mit", "released under the mit license", "mit license"),
+    ("mit", "released under the mit license", "under the mit license"),
+    ("mit", "released under the mit license", "mit license"),  # headings too
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
@@ -32,8 +33,8 @@ TEMPLATES = (
     ("bsd-3", "licensed under the bsd 3 clause license", "bsd 3 clause license"),
     ("bsd-2", "licensed under the bsd 2 clause license", "bsd 2 clause license"),
 )
-#: Labels whose every place is counted.
-COUNTED = ("mit", "apache-2", "cc-by-nc")
+#: Key phrases whose every place is counted; the others only add their label.
+COUNTED = ("under the mit license", "apache license version 2", "cc by nc")
 _COMMON = {"the", "to", "of", "under"}  # say nothing about a licence
 
 
@@ -60,7 +61,7 @@ def _index(texts: DataFrame) -> dict[str, list[Column]]:
                              for i in chosen])
 
         postings.setdefault(key[rarest], []).append(F.struct(
-            F.lit(label).alias("label"), F.lit(-rarest).alias("start"),
+            F.lit(label).alias("label"), F.lit(phrase).alias("phrase"), F.lit(-rarest).alias("start"),
             distances(range(start, start + len(key))).alias("key"),
             distances([i for i, w in enumerate(words) if w not in _COMMON]).alias("notice")))
     return postings
@@ -69,9 +70,9 @@ def _index(texts: DataFrame) -> dict[str, list[Column]]:
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``license``.
 
-    Its fields: n_words; found, with one entry per matching place (label, at: word
-    number of the key phrase's start, share: part of the notice's words in place);
-    labels, distinct and sorted. A-Z count as lower case. Null and empty texts have
+    Its fields: n_words; found, with one entry per place of a key phrase (label,
+    phrase, at: word number of the phrase's start, share: part of the notice's words
+    in place); labels, distinct and sorted. A-Z count as lower case. Null and empty texts have
     no words and no labels. An input column named ``license`` is replaced.
     """
     postings = _index(docs.select(F.col(text_col).alias("text")))
@@ -86,7 +87,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
             fits = F.filter(F.element_at(index, hit["word"]),
                             lambda t: F.forall(t["key"], lambda w: in_place(w, hit)))
             return F.transform(fits, lambda t: F.struct(
-                t["label"].alias("label"), (hit["at"] + t["start"]).alias("at"),
+                t["label"].alias("label"), t["phrase"].alias("phrase"), (hit["at"] + t["start"]).alias("at"),
                 (F.size(F.filter(t["notice"], lambda w: in_place(w, hit)))
                  / F.size(t["notice"])).alias("share")))
 

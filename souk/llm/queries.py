@@ -34,7 +34,7 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document, and where the three counted licences are named."""
     docs = scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     own = F.col("license")
-    base = F.filter(own["found"], lambda f: f["label"].isin(*COUNTED))
+    base = F.filter(own["found"], lambda f: f["phrase"].isin(*COUNTED))
     return docs.withColumn("base", base).select(
         "doc_id", own["n_words"].cast("long").alias("n_words"),
         F.size("base").cast("long").alias("n_base"),

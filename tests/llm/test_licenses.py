@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from souk.llm.licenses import TEMPLATES, scan_licenses
+from souk.llm.queries import license_notices
 
 TEXTS = [
     "Released under the MIT License.", None, "", "mit. License mit LICENSE, mit license",
@@ -27,7 +28,18 @@ def test_places_and_labels(spark):
         assert rows[k]["n_words"] == len(words)
         assert sorted((f["label"], f["at"]) for f in rows[k]["found"]) == places
         assert rows[k]["labels"] == sorted({label for label, _ in places})
-    assert [f["share"] for f in rows[0]["found"]] == [1.0]
+    assert [f["share"] for f in rows[0]["found"]] == [1.0, 1.0]
+
+
+def test_counted_phrases(spark, tmp_path):
+    texts = ["MIT License. Released under the MIT License.", "The MIT License", "a cc by nc b",
+             "x Apache License, Version 2.0, or under the MIT license"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
+             for r in license_notices(spark, str(tmp_path)).collect()}
+    assert found == {0: (1, 3, 3, "mit", "mit"), 1: (0, None, None, "", "mit"),
+                     2: (1, 1, 1, "cc-by-nc", "cc-by-nc"), 3: (2, 1, 7, "apache-2,mit", "apache-2,mit")}
 
 
 def test_empty_table(spark):
