@@ -43,8 +43,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A row per repetition of a document in the mix; no source is read more than twice."""
-    return repeat_documents(mix_sources(docs, weights=[5, 2, 1], share=1.5, max_epochs=2.0))
+    """A row per repetition of a whole document in the mix; none is read more than twice."""
+    return repeat_documents(mix_sources(docs, weights=[5, 2, 1], share=1.5, max_epochs=2.0,
+                                        whole_texts=True))
 
 
 STAGES = [

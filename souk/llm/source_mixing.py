@@ -7,7 +7,9 @@ source is above its cap. A source is then read in whole repetitions plus one
 fractional one. The fractional one goes through the source's documents in a
 seeded order of ``BINS`` bins: earlier bins are taken whole, and one border bin
 gives the missing share of each of its documents. So totals meet the targets
-without sorting the documents of a source, however large it is.
+without sorting the documents of a source, however large it is. Where texts must
+stay whole, the border bin's documents are taken in a finer seeded order instead,
+until the missing words are met.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BINS = 1024
 #: Up to so many sources, their plans go to every task; a very large source then moves no rows.
 FEW_SOURCES = 100_000
-_INPUT, _SIZE, _SOURCE, _BIN = "_input", "_size", "_source", "_bin"
+_INPUT, _SIZE, _SOURCE, _BIN, _ORDER = "_input", "_size", "_source", "_bin", "_order"
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float,
@@ -55,20 +57,25 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0,
                 max_epochs: float = 4.0, seed: int = 0, id_col: str = "doc_id",
-                source_col: str = "source", text_col: str = "text") -> DataFrame:
+                source_col: str = "source", text_col: str = "text",
+                whole_texts: bool = False) -> DataFrame:
     """``docs`` with what the mix takes of each document.
 
     Adds ``size`` (words of the text; null has none), ``source_size``,
     ``target`` (words wanted of its source) and ``taken`` (words taken,
-    repetitions counted; at most ``max_epochs`` times the size). Input columns
-    of these names are replaced. Documents without words take part with size 0,
+    repetitions counted; at most ``max_epochs`` times the size). With
+    ``whole_texts``, ``taken`` is a multiple of the size: a source then exceeds its
+    target by less than its last document, and a document is read at most
+    ``max_epochs`` times, rounded up. Input columns of these names are replaced. Documents without words take part with size 0,
     documents without a source form one. Rows with equal ids are treated alike,
     and reruns with one seed agree. An empty table gives an empty result.
     """
+    order = F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_col))
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BINS)).cast("int")
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias(_INPUT),
-                        size.alias(_SIZE), docs[source_col].alias(_SOURCE), place.alias(_BIN))
+                        size.alias(_SIZE), docs[source_col].alias(_SOURCE), place.alias(_BIN),
+                        order.alias(_ORDER))
     bins = keyed.groupBy(_SOURCE, _BIN).agg(F.sum(_SIZE).alias("_words"))
     targets = source_targets(
         bins.groupBy(_SOURCE).agg(F.sum("_words").alias("source_size")),
@@ -82,12 +89,18 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0,
               .where((F.col("_ahead") < F.col("_goal"))
                      & (F.col("_goal") <= F.col("_ahead") + F.col("_words")))
               .select(_SOURCE, F.col(_BIN).alias("_border"),
+                      (F.col("_goal") - F.col("_ahead")).alias("_missing"),
                       ((F.col("_goal") - F.col("_ahead")) / F.col("_words")).alias("_part")))
+    few = docs.select(source_col).distinct().count() <= FEW_SOURCES
+    if whole_texts:
+        border = _same_source(border, _last_taken(keyed, F.broadcast(border) if few else border), "left")
     plans = _same_source(plans, border, "left")
-    if docs.select(source_col).distinct().count() <= FEW_SOURCES:
+    if few:
         plans = F.broadcast(plans)  # otherwise adaptive execution splits large sources
+    at_border = (F.when(F.col(_ORDER) <= F.col("_last"), F.col(_SIZE)).otherwise(0) if whole_texts
+                 else F.round(F.col("_part") * F.col(_SIZE)))
     extra = (F.when(F.col(_BIN) < F.col("_border"), F.col(_SIZE))
-             .when(F.col(_BIN) == F.col("_border"), F.round(F.col("_part") * F.col(_SIZE)))
+             .when(F.col(_BIN) == F.col("_border"), at_border)
              .otherwise(0))
     added = {"size": F.col(_SIZE), "source_size": F.col("source_size"), "target": F.col("target"),
              "taken": (F.col("_whole") * F.col(_SIZE) + extra).cast("long")}
@@ -95,23 +108,29 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0,
     return _same_source(keyed, plans).select(*kept, *[c.alias(n) for n, c in added.items()])
 
 
+def _last_taken(keyed: DataFrame, border: DataFrame) -> DataFrame:
+    """Per source, the place of the border bin's last document that the missing words need."""
+    inside = (_same_source(keyed.select(_SOURCE, _BIN, _ORDER, _SIZE), border)
+              .where(F.col(_BIN) == F.col("_border"))
+              .groupBy(_SOURCE, _ORDER).agg(F.sum(_SIZE).alias("_words"), F.first("_missing").alias("_missing")))
+    running = Window.partitionBy(_SOURCE).orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    return (inside.withColumn("_ahead", F.coalesce(F.sum("_words").over(running), F.lit(0)))
+            .where(F.col("_ahead") < F.round("_missing"))  # less than half a word is a rounding error
+            .groupBy(_SOURCE).agg(F.max(_ORDER).alias("_last")))
+
+
 def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on the source, null matching null."""
     other = right.withColumnRenamed(_SOURCE, "_same")
     return left.join(other, left[_SOURCE].eqNullSafe(other["_same"]), how).drop("_same")
 
 
-def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
+def repeat_documents(mixed: DataFrame) -> DataFrame:
     """One row per repetition that a mix takes, numbered in ``repetition`` from 1.
 
-    The last repetition of a document holds its first words where the mix takes
-    only part of it. Documents that the mix leaves out, or without words, go.
+    Texts stay as they are: a repetition that the mix takes in part, which it does
+    only without ``whole_texts``, is written whole. Documents that the mix leaves
+    out, or without words, go.
     """
-    def words(text: Column, n: Column) -> Column:
-        return F.concat_ws(" ", F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, n))
-
-    rest = (F.col("taken") - (F.col("repetition") - 1) * F.col("size")).cast("int")
-    rows = mixed.where("taken > 0").withColumn("repetition", F.explode(F.sequence(
+    return mixed.where("taken > 0").withColumn("repetition", F.explode(F.sequence(
         F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    return rows.withColumn(text_col, F.when(rest < F.col("size"), words(F.col(text_col), rest))
-                           .otherwise(F.col(text_col)))

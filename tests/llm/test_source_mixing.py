@@ -42,10 +42,28 @@ def test_mix(spark, share):
     assert all(abs(taken[s] - target[s]) <= 3 for s in sizes)
     again = mix_sources(docs.repartition(7), [5, 2, 1], share, 2.0, seed=1)
     assert sorted(map(str, again.collect())) == sorted(map(str, mixed.collect()))
-    written = repeat_documents(mixed)
+    whole = mix_sources(docs, [5, 2, 1], share, 2.0, seed=1, whole_texts=True).cache()
+    largest, taken = {}, {}
+    for r in whole.collect():
+        assert r["taken"] in (0, r["size"], 2 * r["size"])
+        largest[r["source"]] = max(largest.get(r["source"], 0), r["size"])
+        taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+    # Rows with one id, of 400 words and of one, are taken together.
+    assert all(-1 <= taken[s] - target[s] <= largest[s] + 1 for s in sizes)
+    written = repeat_documents(whole)
     assert written.agg(F.sum(F.size(F.expr("filter(split(text, ' '), w -> w != '')")))).first()[0] == sum(
         taken.values())
 
 
+def test_texts_stay_whole(spark):
+    texts = {i: f"first line {i}\n  second\tline\n" * (1 + i % 7) for i in range(40)}
+    docs = spark.createDataFrame([(i, t, "a" if i else "one document") for i, t in texts.items()],
+                                 "doc_id int, text string, source string")
+    for share in (0.3, 1.5):
+        written = repeat_documents(mix_sources(docs, [1], share, 2.0, whole_texts=True)).collect()
+        assert {r["source"] for r in written} == {"a", "one document"}
+        assert all(r["text"] == texts[r["doc_id"]] for r in written)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id int, text string, source string"), [1.0]).count() == 0
