@@ -69,6 +69,7 @@ def ask(chunk: int, keys: np.ndarray, numbers: np.ndarray, ranges: int) -> pa.Ta
 def answer(asked: DataFrame, how: Answer, number_type: type, answer_type: type) -> DataFrame:
     """Answers to all questions, as (range, chunk, answers)."""
     def of_range(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("chunk")  # a task that runs again must answer the same
         packed = rows["keys"].to_pylist()
         keys = np.frombuffer(b"".join(packed), np.uint64)
         numbers = np.frombuffer(b"".join(rows["numbers"].to_pylist()), number_type)

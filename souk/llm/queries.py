@@ -17,7 +17,7 @@ from souk.llm.licenses import COUNTED, scan_licenses
 from souk.llm.source_mixing import WORD as BLANK_PARTED_WORD
 from souk.llm.source_mixing import mix_sources
 from souk.llm.substring_dedup import remove_repeats
-from souk.llm.suffix_lm import score_texts, train_suffix_tree
+from souk.llm.suffix_lm import score_texts
 from souk.llm.toxicity import grade_toxicity, train_severity
 
 
@@ -91,8 +91,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log chances of every document by a suffix tree and by word frequency; a fifth is held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
-    tree = train_suffix_tree(docs.where(~F.col("held_out")))
-    return score_texts(docs, tree, ~F.col("held_out")).select(
+    return score_texts(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,148 +1,160 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree predicts each word from up to three before it, as one of the most
-frequent words, as the end of the text, or as any other word. A context is kept
-only if it predicts what follows clearly better than the next shorter one, by the
-bits it saves over the whole training text; chances are smoothed by that shorter
-context, and each word is scored in the longest context kept. Other words are
-then told apart by their frequency in training, which ``pooling`` looks up for
-every document. That frequency alone, for all words, is the baseline.
+The tree predicts each word, or the end of the text, from up to three words before
+it; any word can be context and prediction. A context is kept only if it predicts
+what follows clearly better than the next shorter one, by the bits it saves over the
+whole training text; chances are smoothed by that shorter context, and each word is
+scored in the longest context kept. Word frequency alone is the baseline.
+
+The tree is never in one place. Chunks of documents ask, through ``pooling``, how
+often their word runs occur in training, order by order; then how many kinds of words
+follow their contexts; then how many bits those contexts save. Each answer sums up
+what all chunks have to say, so the tree grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from souk.llm.context_tree import END, ContextTree, grams
 from souk.llm.pooling import (
     ASKED, answer, answers_of, ask, column, count_chunks, in_chunks, nullable)
-from souk.llm.words import BLANK_PARTED, Words, slices
+from souk.llm.words import BLANK_PARTED, Words, mix
 from souk.operators.totals import attach_totals
-from souk.session import ensure_checkpoint_dir
 
 DEPTH = 3
 #: Times the bits of its own description that a context must save over the training text.
 GAIN = 3.0
-#: Words with a symbol of their own. One byte holds a symbol; END and _OTHER need one each.
-FREQUENT = 250
-_OTHER = 2
-#: Word runs and contexts rarer than one in so many words are left out, which bounds the tree.
-RARE_RUN, RARE_CONTEXT = 1 << 20, 1 << 14
-_HELD_RUNS = 2_000_000
+#: A context must occur so often in training, whatever its size.
+LEAST = 2
+#: Weight of the shorter context's chances, for each kind of word seen and one more.
+SHORTER = 3
+_END = np.uint64(1)  # stands for the end of a text, and before its first word
+_KINDS, _SAVED = DEPTH + 1, DEPTH + 2  # questions after those about runs of each order
 _TRAIN, _TEXT = "_train", "_text"
 
 
-class SuffixModel:
-    """Hashes of the frequent words, their symbols' tree, and the share of other words."""
-
-    def __init__(self, frequent: np.ndarray, tree: ContextTree, other_share: float):
-        self.frequent, self.tree, self.other_share = frequent, tree, other_share
-
-    def costs(self, words: Words) -> np.ndarray:
-        """Bits of each text, with words outside the frequent ones left unnamed."""
-        return self.tree.costs(*word_symbols(words, self.frequent)[:2])[:, 0]
-
-
-def word_symbols(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A symbol per word and an end mark per text; where texts begin; which words are not frequent."""
-    where = np.minimum(np.searchsorted(frequent, words.hashes), max(0, len(frequent) - 1))
-    other = frequent[where] != words.hashes if len(frequent) else np.ones(len(words), bool)
-    out = np.full(len(words) + len(words.counts), END, np.uint8)
-    out[np.arange(len(words)) + words.text] = np.where(other, _OTHER, _OTHER + 1 + where)
-    return out, words.first[:-1] + np.arange(len(words.counts)), other
-
-
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64)
-
-
-def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the words that are frequent in the slices of a table, most of all in total."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j in slices(batch["text"]):
-                words = Words(batch["text"].slice(i, j - i), BLANK_PARTED)
-                found, n = np.unique(words.hashes, return_counts=True)
-                often = n * 4096 >= len(words)
-                yield pa.RecordBatch.from_pydict({"word": found[often].view(np.int64), "n": n[often]})
-
-    rows = (texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow())
-    return np.sort(rows["word"].to_numpy().view(np.uint64))
-
-
-def train_suffix_tree(docs: DataFrame, text_col: str = "text") -> SuffixModel:
-    """The tree of all texts of ``docs``; null texts count as empty.
+class _Chunk:
+    """Tokens of some texts, with all that was answered about their runs and contexts.
 
-    About ``RARE_RUN`` word runs reach the driver at most, however large the table is.
+    ``runs[k]`` has the hash of each token with the k before it. Rolled by one token,
+    it names the context of k + 1 tokens; the last token, an end, comes before the first.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    frequent = _frequent_words(texts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of a partition; handed on early where a partition has very many."""
-        none = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        keys, counts = none
-        for batch in batches:
-            for i, j in slices(batch["text"]):
-                symbols = word_symbols(Words(batch["text"].slice(i, j - i), BLANK_PARTED), frequent)[0]
-                found, n = _merge([*keys, grams(symbols, DEPTH)], [*counts, np.ones(len(symbols), np.int64)])
-                keys, counts = [found], [n]
-                if len(found) > _HELD_RUNS:
-                    yield pa.RecordBatch.from_pydict({"run": found.view(np.int64), "n": n})
-                    keys, counts = none
-        yield pa.RecordBatch.from_pydict({"run": keys[0].view(np.int64), "n": counts[0]})
-
-    counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    ensure_checkpoint_dir(docs.sparkSession)
-    counted = counted.checkpoint()
-    total, other = counted.agg(F.sum("n"), F.sum(F.when(
-        F.col("run").bitwiseAND(F.lit(255)) == _OTHER, F.col("n")))).first()
-    if not total:  # nothing to learn from: the end of an empty text
-        return SuffixModel(frequent, ContextTree(np.ones(1, np.uint64), np.ones((1, 1), np.float32),
-                                                 DEPTH, GAIN), 1.0)
-    rows = counted.where(F.col("n") >= total // RARE_RUN).toArrow()
-    tree = ContextTree(rows["run"].to_numpy().view(np.uint64),
-                       rows["n"].to_numpy().astype(np.float32)[:, None], DEPTH, GAIN,
-                       least=max(2, total // RARE_CONTEXT))
-    return SuffixModel(frequent, tree, max(other or 0, 0.5) / total)
-
-
-def score_texts(docs: DataFrame, model: SuffixModel, train: Column, id_col: str = "doc_id",
+
+    def __init__(self, rows: pa.Table, answers: pa.Table | None, step: int):
+        words = Words(column(rows, _TEXT), BLANK_PARTED)
+        self.sizes = words.counts + 1
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.trained = column(rows, _TRAIN).to_numpy(zero_copy_only=False)[self.text]
+        tokens = np.full(len(self.text), _END, np.uint64)
+        tokens[np.arange(len(words)) + words.text] = words.hashes
+        self.answers, follows = answers, np.roll(tokens, 1) != _END
+        run, live = tokens, np.arange(len(tokens))
+        self.live, self.context, self.counts, self.before, self.new = [], [], [], [], []
+        inside = np.ones(len(tokens), bool)
+        for k in range(min(step, DEPTH) + 1):
+            if k:
+                context, times = np.roll(run, 1), np.roll(self.counts[-1], 1)
+                if k > 1:
+                    inside = np.roll(inside, 1) & follows
+                live = np.flatnonzero(inside & (times >= LEAST))
+                self.context.append(context[live])
+                self.before.append(times[live])
+                run = mix(context * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(k))
+            self.live.append(live)
+            self.keys, first, self.of = np.unique(run[live], return_index=True, return_inverse=True)
+            if k < step:
+                found = self._answers(k, np.int64)
+                counts = np.zeros(len(tokens), np.int64)
+                counts[live] = (found >> 1)[self.of]
+                self.counts.append(counts)
+                new = np.zeros(len(live), bool)
+                new[first] = found & 1
+                self.new.append(new)
+        if step > DEPTH:
+            self.keys, self.of = np.unique(np.concatenate(self.context), return_inverse=True)
+        if step > _KINDS:
+            self._blend()
+
+    def _answers(self, step: int, kind: type) -> np.ndarray:
+        return answers_of(self.answers.filter(pc.equal(self.answers["step"], step)), kind)
+
+    def _blend(self) -> None:
+        """Chances of each token by order, from its counts and the shorter context's chance."""
+        self.kinds = self._answers(_KINDS, np.int64)[self.of]
+        whole = pc.max(self.answers["whole"]).as_py()
+        self.base = np.log10((self.counts[0] + 0.5) / whole)
+        # Half a count is left for words that neither training nor these texts have.
+        self.chances = [(self.counts[0] + 0.5) / (whole + 0.5)]
+        ends = np.cumsum([0, *map(len, self.context)])
+        self.gains = np.zeros(ends[-1])
+        for k, live in enumerate(self.live[1:], 1):
+            own = slice(ends[k - 1], ends[k])
+            above, rest = self.chances[-1], SHORTER * (self.kinds[own] + 1)
+            here = above.copy()
+            here[live] = (self.counts[k][live] + rest * above[live]) / (self.before[k - 1] + rest)
+            self.gains[own] = np.log2(here[live] / above[live])
+            self.chances.append(here)
+
+    def numbers(self, step: int) -> np.ndarray:
+        """What this chunk adds to the answer about each of its keys."""
+        if step <= DEPTH:
+            return np.bincount(self.of, self.trained[self.live[step]], len(self.keys)).astype(np.int32)
+        if step == _KINDS:
+            return np.bincount(self.of, np.concatenate(self.new[1:]), len(self.keys)).astype(np.int32)
+        learned = self.trained[np.concatenate(self.live[1:])]
+        return np.bincount(self.of, self.gains * learned, len(self.keys)).astype(np.float32)
+
+    def scores(self) -> np.ndarray:
+        """Log10 chance of each token in the longest context kept."""
+        bits = GAIN * self.kinds * np.log2(np.concatenate(self.before) + 1) / 2
+        kept = self._answers(_SAVED, np.float32)[self.of] >= bits
+        best, start = self.chances[0].copy(), 0
+        for live, chances in zip(self.live[1:], self.chances[1:], strict=True):
+            chosen = live[kept[start:start + len(live)]]
+            best[chosen] = chances[chosen]
+            start += len(live)
+        return np.log10(best)
+
+
+def _count(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Twice the total of each key, plus one for the first chunk that has it in training."""
+    out = 2 * _total(numbers, firsts, lengths)
+    trained = np.flatnonzero(numbers > 0)
+    key = np.repeat(np.arange(len(firsts)), lengths)[trained]
+    out[trained[np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]]] += 1
+    return out
+
+
+def _total(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    kind = np.int64 if numbers.dtype == np.int32 else np.float64
+    return np.repeat(np.add.reduceat(numbers, firsts, dtype=kind), lengths)
+
+
+def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``docs`` without the text, but with the score of each text.
 
     Tokens are the words of a text, parted by blanks and with A-Z in lower case,
-    then one end. ``train`` says which documents word frequencies come from. Adds
-    n_tokens; n_known, the tokens that training has; train_tokens, their number in
-    training; base_score, the log10 chance by word frequency with half a count
-    added to each; and score, the log10 chance by the tree. Input columns of these
-    names are replaced. Null texts are empty, and a null ``train`` is false.
+    then one end. ``train`` says which documents the tree and the word frequencies
+    come from. Adds n_tokens; n_known, the tokens that training has; train_tokens,
+    their number in training; base_score, the log10 chance by word frequency with
+    half a count added to each; and score, the log10 chance by the tree. Input columns
+    of these names are replaced. Null texts are empty, and a null ``train`` is false.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (*added, text_col.lower())]
     chunks, ranges = count_chunks(docs, text_col)
-    used = F.coalesce(train, F.lit(False))
-    trained = docs.where(used).agg(F.count("*")).first()[0]
-    dealt = in_chunks(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias(_TEXT),
-                                  used.alias(_TRAIN), F.struct(*kept).alias("_rest")), "_id", chunks)
-    known = docs.sparkSession.sparkContext.broadcast(model)
-
-    def read(rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
-        words = Words(column(rows, _TEXT), BLANK_PARTED)
-        return words, *np.unique(words.hashes, return_inverse=True)
-
-    def ask_counts(key: tuple, rows: pa.Table) -> pa.Table:
-        words, keys, of = read(rows)
-        learned = column(rows, _TRAIN).to_numpy(zero_copy_only=False)[words.text]
-        return ask(key[0].as_py(), keys, np.bincount(of, learned, len(keys)).astype(np.int32), ranges)
+    # Documents and answers are dealt alike, so that each is shuffled only once for all questions.
+    parts = min(chunks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_chunk = in_chunks(docs.select(
+        F.col(id_col).alias("_id"), F.col(text_col).alias(_TEXT),
+        F.coalesce(train, F.lit(False)).alias(_TRAIN), F.struct(*kept).alias("_rest")),
+        "_id", chunks).repartition(parts, "chunk").groupBy("chunk")
 
     def count_kinds(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
@@ -150,35 +162,41 @@ def score_texts(docs: DataFrame, model: SuffixModel, train: Column, id_col: str
         return pa.table({"words": [int(numbers.sum(dtype=np.int64))],
                          "kinds": [len(np.unique(keys[numbers > 0]))]})
 
+    def question(step: int):
+        def first(key: tuple, rows: pa.Table) -> pa.Table:
+            return of(key, rows, None)
+
+        def of(key: tuple, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+            chunk = _Chunk(rows, answers, step)
+            return ask(key[0].as_py(), chunk.keys, chunk.numbers(step), ranges)
+        return of if step else first
+
+    asked = by_chunk.applyInArrow(question(0), ASKED)
+    totals = asked.groupBy("range").applyInArrow(count_kinds, "words long, kinds long").agg(
+        F.coalesce(F.sum("words"), F.lit(0)).alias("train_tokens"),
+        (F.coalesce(F.sum("words"), F.lit(0)) + 0.5 * (F.coalesce(F.sum("kinds"), F.lit(0)) + 1))
+        .cast("double").alias("whole"))
+    answers = attach_totals(answer(asked, _count, np.int32, np.int64), totals).withColumn(
+        "step", F.lit(0)).repartition(parts, "chunk")
+    for step in range(1, _SAVED + 1):
+        asked = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(question(step), ASKED)
+        own = (answer(asked, _count, np.int32, np.int64) if step <= DEPTH
+               else answer(asked, _total, np.int32, np.int64) if step == _KINDS
+               else answer(asked, _total, np.float32, np.float32))
+        answers = answers.unionByName(own.withColumn("step", F.lit(step)).repartition(parts, "chunk"),
+                                      allowMissingColumns=True)
+
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, _, of = read(rows)
-        counts = answers_of(answers, np.int64)[of]
-        texts = len(words.counts)
-        logs = np.log10(counts + 0.5)
-        other = word_symbols(words, known.value.frequent)[2]
+        chunk = _Chunk(rows, answers, _SAVED + 1)
+        texts = len(chunk.sizes)
         return pa.table({
-            "_rest": nullable(column(rows, "_rest")), "n_tokens": pa.array(words.counts + 1, pa.int64()),
-            "n_known": pa.array(np.bincount(words.text, counts > 0, texts).astype(np.int64)
-                                + (trained > 0)),
-            "_logs": pa.array(np.bincount(words.text, logs, texts) + np.log10(trained + 0.5)),
-            "_others": pa.array(np.bincount(words.text, other, texts).astype(np.int64)),
-            "_tree": pa.array(np.bincount(words.text, np.where(other, logs, 0), texts)
-                              - np.log10(2) * known.value.costs(words))})
-
-    by_chunk = dealt.groupBy("chunk")
-    asked = by_chunk.applyInArrow(ask_counts, ASKED)
-    counts = answer(asked, lambda numbers, firsts, lengths: np.repeat(
-        np.add.reduceat(numbers, firsts, dtype=np.int64), lengths), np.int32, np.int64)
+            "_rest": nullable(column(rows, "_rest")), "n_tokens": pa.array(chunk.sizes, pa.int64()),
+            "n_known": pa.array(np.bincount(chunk.text, chunk.counts[0] > 0, texts).astype(np.int64)),
+            "train_tokens": pa.array([pc.max(answers["train_tokens"]).as_py()] * texts, pa.int64()),
+            "base_score": pa.array(np.bincount(chunk.text, chunk.base, texts)),
+            "score": pa.array(np.bincount(chunk.text, chunk.scores(), texts))})
+
     rest = StructType([StructField(f.name, f.dataType) for f in docs.select(kept).schema])
-    scored = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(score, StructType([
-        StructField("_rest", rest), StructField("n_tokens", LongType()), StructField("n_known", LongType()),
-        StructField("_logs", DoubleType()), StructField("_others", LongType()),
-        StructField("_tree", DoubleType())]))
-    totals = asked.groupBy("range").applyInArrow(count_kinds, "words long, kinds long").agg(
-        (F.coalesce(F.sum("words"), F.lit(0)) + trained).alias("train_tokens"),
-        (F.coalesce(F.sum("kinds"), F.lit(0)) + int(trained > 0)).alias("_kinds"))
-    whole = F.log10(F.col("train_tokens") + 0.5 * (F.col("_kinds") + 1))
-    return attach_totals(scored, totals).select(
-        "_rest.*", "n_tokens", "n_known", "train_tokens",
-        (F.col("_logs") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("_tree") - F.col("_others") * (whole + float(np.log10(model.other_share)))).alias("score"))
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, StructType([
+        StructField("_rest", rest), *[StructField(c, LongType()) for c in added[:3]],
+        *[StructField(c, DoubleType()) for c in added[3:]]])).select("_rest.*", *added)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from souk.llm import pooling
 from souk.llm.queries import text_likelihood
-from souk.llm.suffix_lm import score_texts, train_suffix_tree
+from souk.llm.suffix_lm import score_texts
 from tests.conftest import tables
 
 
@@ -36,11 +36,20 @@ def test_odd_rows(spark, monkeypatch, trained):
     rows = [(1, "The cat the CAT", trained), (2, None, trained), (3, "", False), (4, "É é a\x0bcat", False),
             (5, "dog " * 3000, trained), (5, "dog", None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, used boolean").withColumn("score", F.lit("clash"))
-    tree = train_suffix_tree(docs.where("used"))
-    found = score_texts(docs, tree, F.col("used")).collect()
+    found = score_texts(docs, F.col("used")).collect()
     check(rows, found)
     assert all(r["score"] < 0 for r in found)
-    assert score_texts(docs.limit(0), tree, F.col("used")).count() == 0
+    assert score_texts(docs.limit(0), F.col("used")).count() == 0
+
+
+def test_rare_contexts_in_a_large_corpus(spark):
+    filler = " ".join(f"w{i % 300}" for i in range(3000))
+    rows = [(i, filler, True) for i in range(60)] + [(100 + i, f"rare{i % 400} pair{i % 400}", True) for i in range(1600)]
+    rows += [(5000, "rare7 pair7", False), (5001, "rare7 pair8", False)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, used boolean")
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("used")).where("doc_id >= 5000").collect()}
+    assert found[5000]["base_score"] == pytest.approx(found[5001]["base_score"])
+    assert found[5000]["score"] > found[5001]["score"] + 2
 
 
 def test_held_out_documents(spark):
