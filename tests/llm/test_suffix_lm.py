@@ -52,6 +52,15 @@ def test_rare_contexts_in_a_large_corpus(spark):
     assert found[5000]["score"] > found[5001]["score"] + 2
 
 
+def test_every_word_is_context_and_prediction(spark):
+    rows = [(i, f"left{i % 600} right{i % 600}", True) for i in range(2400)]
+    rows += [(5000 + i, f"left{i} right{i}", False) for i in range(600)]
+    rows += [(6000 + i, f"left{i} right{(i + 1) % 600}", False) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, used boolean")
+    score = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("used")).collect()}
+    assert all(score[5000 + i] > score[6000 + i] + 1 for i in range(600))
+
+
 def test_held_out_documents(spark):
     folder = tables("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
