@@ -32,6 +32,19 @@ TEMPLATES = (
      "mozilla public license v 2"),
     ("bsd-3", "licensed under the bsd 3 clause license", "bsd 3 clause license"),
     ("bsd-2", "licensed under the bsd 2 clause license", "bsd 2 clause license"),
+    # Short forms.
+    ("apache-2", "licensed under the apache license 2 0", "apache license 2 0"),
+    ("apache-2", "licensed under the apache 2 0 license", "apache 2 0 license"),
+    ("gpl-2", "licensed under gplv2", "gplv2"),
+    ("gpl-3", "licensed under gplv3", "gplv3"),
+    ("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2"),
+    # The licences' own texts. Both BSD texts share one phrase; only the longer has the other.
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
+     "software and associated documentation files", "software and associated documentation files"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are "
+     "permitted", "redistribution and use in source and binary forms"),
+    ("bsd-3", "contributors may be used to endorse or promote products derived from this software",
+     "contributors may be used to endorse or promote products"),
 )
 #: Key phrases whose every place is counted; the others only add their label.
 COUNTED = ("under the mit license", "apache license version 2", "cc by nc")

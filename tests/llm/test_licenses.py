@@ -42,5 +42,16 @@ def test_counted_phrases(spark, tmp_path):
                      2: (1, 1, 1, "cc-by-nc", "cc-by-nc"), 3: (2, 1, 7, "apache-2,mit", "apache-2,mit")}
 
 
+def test_licence_texts_and_short_forms(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\n"
+               "and associated documentation files (the \"Software\"), to deal in the Software",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted",
+        "bsd-3": "nor the names of its contributors may be used to endorse or promote products derived",
+        "apache-2": "Apache License 2.0", "gpl-3": "GPLv3", "mpl-2": "Mozilla Public License Version 2.0"}
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    assert {r["name"]: r["license"]["labels"] for r in scan_licenses(docs).collect()} == {n: [n] for n in texts}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id int, text string")).count() == 0
