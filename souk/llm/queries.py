@@ -11,6 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from souk.llm.chat_templates import format_conversations, read_turns, unescape
 from souk.llm.decontamination import find_contamination
+from souk.llm.exact_dedup import find_copies
+from souk.llm.filter_audit import audit_filters
 from souk.llm.jaccard_join import link_similar
 from souk.llm.language_id import identify_language, train_languages
 from souk.llm.licenses import COUNTED, scan_licenses
@@ -120,3 +122,13 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     out = format_conversations(turns)
     return out.withColumn("_back", _read_back("formatted", "learn")).select(
         "conv_id", "_back.*", F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of documents that are the same but for white space, the one that stays, for every document."""
+    return find_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
