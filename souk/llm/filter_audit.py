@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 from itertools import permutations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Different text in one trie, at most, but for a single longer text.
@@ -248,8 +248,7 @@ def count_orders(masks: DataFrame, names: str) -> DataFrame:
         total(came & ~fails).alias("kept"), total(came & fails).alias("removed"),
         total(fails & ~came).alias("redundant"), total(F.col("mask") == F.col("own")).alias("unique_fails"),
         total(came & fails, "good").alias("good_lost"), total(came & fails, "toxic").alias("toxic_lost"))
-    shapley = counts.groupBy("part", "own").agg(F.sum("removed").alias("shapley"))
-    return counts.join(shapley, ["part", "own"]).drop("own")
+    return counts.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "own"))).drop("own")
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, filters: dict[str, Filter] | None = None,
