@@ -7,7 +7,7 @@ than one.
 Whether a text repeats an earlier one is found with radix tries. Texts are dealt into
 ranges of prefixes, and each range is one compressed trie that holds the least
 document id where a text ends. Prefixes adapt: one that too much different text
-shares is doubled in length until no range is too large. Copies within one batch of rows
+shares is made longer until no range is too large. Copies within one batch of rows
 are settled before the exchange, so a text that a third of all documents hold
 arrives once per batch.
 """
@@ -22,9 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.session import job_dir
+
 #: Different text in one trie, at most, but for a single longer text.
 TRIE_BYTES = 128 << 20
-FIRST_PREFIX = 8
+#: Bytes of the shortest prefixes, and by how much crowded ones grow.
+FIRST_PREFIX, LONGER = 8, 4
 
 _CAPITALS = bytes(range(65, 91))
 _INNER_BYTES = bytes(range(128, 192))  # all but the first byte of a UTF-8 character
@@ -130,11 +133,11 @@ class TextTrie:
             left.extend(node.below.values())
 
 
-def crowded_prefixes(docs: DataFrame, text_col: str, trie_bytes: int = TRIE_BYTES) -> set[bytes]:
-    """Prefixes that over ``trie_bytes`` of different text share, each too short to deal by.
+def crowded_prefixes(docs: DataFrame, text_col: str, share_bytes: int) -> set[bytes]:
+    """Prefixes that over ``share_bytes`` of different text have in common, too short to deal by.
 
     Copies count once. At each length there are at most as many as the corpus has times
-    ``trie_bytes``.
+    ``share_bytes``.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(text.alias("t"), F.octet_length(text).alias("size"))
@@ -145,14 +148,14 @@ def crowded_prefixes(docs: DataFrame, text_col: str, trie_bytes: int = TRIE_BYTE
         sizes = held.where(F.col("size") > length).groupBy(prefix.alias("prefix"), F.xxhash64("t").alias("h")).agg(
             F.max("size").alias("size"))
         full = sizes.groupBy("prefix").agg(F.sum("size").alias("size"), F.count("*").alias("texts")).where(
-            (F.col("size") > trie_bytes) & (F.col("texts") > 1)).select("prefix")
+            (F.col("size") > share_bytes) & (F.col("texts") > 1)).select("prefix")
         found = {bytes(r["prefix"]) for r in full.collect()}
         if not found:
             return crowded
         crowded |= found
         few = docs.sparkSession.createDataFrame([(p,) for p in sorted(found)], "p binary")
         held = held.join(F.broadcast(few), prefix == F.col("p"), "left_semi")
-        length *= 2
+        length *= LONGER
 
 
 def failed_filters(docs: DataFrame, filters: dict[str, Filter] | None = None, text_col: str = "text",
@@ -165,12 +168,14 @@ def failed_filters(docs: DataFrame, filters: dict[str, Filter] | None = None, te
     """
     checks = list((TEXT_FILTERS if filters is None else filters).values())
     repeats = 1 << len(checks)
-    crowded = crowded_prefixes(docs, text_col, trie_bytes)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    tries = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * size // trie_bytes + 1)
+    crowded = crowded_prefixes(docs, text_col, size // tries)
 
     def prefix_of(text: bytes) -> bytes:
         length = FIRST_PREFIX
         while text[:length] in crowded and length < len(text):
-            length *= 2
+            length *= LONGER
         return text[:length]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,9 +219,11 @@ def failed_filters(docs: DataFrame, filters: dict[str, Filter] | None = None, te
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(text.alias("text"), F.col(id_col).cast("long").alias("id"),
                        F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"))
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    tries = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * size // trie_bytes + 1)
-    return rows.mapInArrow(check, _ROWS).repartitionByRange(tries, "prefix").mapInArrow(compare, _MASKS)
+    # Written, so that finding the ranges reads prefixes only and checks no text again.
+    folder = job_dir(docs.sparkSession, "checked-texts", fresh=True)
+    rows.mapInArrow(check, _ROWS).write.parquet(folder)
+    checked = docs.sparkSession.read.schema(_ROWS).parquet(folder)
+    return checked.repartitionByRange(tries, "prefix").mapInArrow(compare, _MASKS)
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:

@@ -42,8 +42,14 @@ def test_masks(spark, trie_bytes):
                                  "doc_id long, text string, source string, prefix string, mask int").repartition(4)
     found = failed_filters(docs, trie_bytes=trie_bytes).collect()
     assert sorted(map(tuple, found), key=str) == sorted(masks(rows()), key=str)
-    crowded = crowded_prefixes(docs, "text", trie_bytes)
-    assert (b"shared start of " in crowded) == (trie_bytes == 200)
+
+
+def test_prefixes_grow_until_few_texts_share_them(spark):
+    docs = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    crowded = crowded_prefixes(docs, "text", 200)
+    start = b"shared start of many pages " * 3
+    assert {start[:8], start[:32]} <= crowded and b"the same" not in crowded
+    assert not crowded_prefixes(docs, "text", 1 << 20)
 
 
 def test_counts_of_all_orders(spark):
