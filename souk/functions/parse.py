@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 _SECONDS_PER_DAY = 86400
 
 
@@ -31,16 +31,16 @@ def parse_money(col: Column | str) -> Column:
 
 def _integral(col: Column | str, dtype: str) -> Column:
     d = _parse_decimal(col, "decimal(38,6)")
-    return F.when(d == F.floor(d), d.cast(dtype))
+    return F.when(d == F.floor(d), d.try_cast(dtype))
 
 
 def parse_int(col: Column | str) -> Column:
-    """Integer from text such as '4' or '4.0'; blank, words and fractions are NULL."""
+    """Integer from text such as '4' or '4.0'; blank, words, fractions and too large numbers are NULL."""
     return _integral(col, "int")
 
 
 def parse_zip(col: Column | str) -> Column:
-    """Zip prefix as a number: '01037' and '1037.0' give 1037; blank or 'n/a' give NULL."""
+    """Zip prefix as a number: '01037' and '1037.0' give 1037; blank, 'n/a' or too large give NULL."""
     return _integral(col, "bigint")
 
 

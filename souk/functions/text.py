@@ -1,15 +1,15 @@
 """Text normalisation.
 
-``strip_unicode`` and ``normalize_code`` stay inside the JVM. ``fold_text``
-needs Unicode compatibility decomposition (NFKD), which Spark SQL lacks, so it
-runs as one Arrow-batched pandas UDF; it touches only the short city column.
+``strip_unicode`` and ``normalize_code`` stay inside the JVM. ``fold_text`` and
+``latin_words`` need Unicode compatibility decomposition (NFKD), which Spark SQL lacks,
+so each runs as one Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
+import re
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -59,3 +59,23 @@ def fold_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return _fold_batch(c)
+
+
+def _latin_words(value: str) -> list[str]:
+    plain = value if value.isascii() else "".join(
+        c for c in unicodedata.normalize("NFKD", value) if not unicodedata.category(c).startswith("M"))
+    return sorted(set(re.findall("[a-z]+", plain.lower())))
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _words_batch(values: pd.Series) -> pd.Series:
+    return values.map(_latin_words, na_action="ignore")
+
+
+def latin_words(col: Column | str) -> Column:
+    """The distinct runs of the letters a to z in a text, without regard to case and accents.
+
+    'Não é o custo-benefício' -> ['beneficio', 'custo', 'e', 'nao', 'o']. NULL stays NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return _words_batch(c)

@@ -64,15 +64,8 @@ def order_basket_features(fact_items: DataFrame) -> DataFrame:
         F.col("_freight").cast("double").alias("freight_revenue"))
 
 
-def low_review_dataset(fact_orders: DataFrame, fact_items: DataFrame,
-                       fact_payments: DataFrame) -> DataFrame:
-    """Delivered, reviewed orders with delivery, basket and payment features and the label.
-
-    Features include the actual delivery, so the model applies once an order
-    has arrived. An order with two fact rows appears twice.
-    """
-    orders = delivered(fact_orders).where(
-        F.col("review_score").isNotNull() & F.col(LABEL).isNotNull())
+def order_features(orders: DataFrame, fact_items: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """The given fact_orders rows with their delivery, basket and payment features."""
     base = orders.select(
         "order_id", "customer_state", "order_status", "purchase_month", "delivery_time_days",
         "estimated_delivery_time_days", "delivery_delay_days", "is_late_delivery",
@@ -87,6 +80,24 @@ def low_review_dataset(fact_orders: DataFrame, fact_items: DataFrame,
         "total_payment_value", "avg_payment_installments", "used_installment_payment")
 
 
+def low_review_dataset(fact_orders: DataFrame, fact_items: DataFrame,
+                       fact_payments: DataFrame) -> DataFrame:
+    """Delivered, reviewed orders with delivery, basket and payment features and the label.
+
+    Features include the actual delivery, so the model applies once an order
+    has arrived. An order with two fact rows appears twice.
+    """
+    reviewed = F.col("review_score").isNotNull() & F.col(LABEL).isNotNull()
+    return order_features(delivered(fact_orders).where(reviewed), fact_items, fact_payments)
+
+
+def unreviewed_orders(fact_orders: DataFrame, fact_items: DataFrame,
+                      fact_payments: DataFrame) -> DataFrame:
+    """The same features for delivered orders that have no review score yet."""
+    waiting = delivered(fact_orders).where(F.col("review_score").isNull())
+    return order_features(waiting, fact_items, fact_payments)
+
+
 def label_balance(dataset: DataFrame) -> DataFrame:
     """Rows, positives, positive rate and balanced class weights n / (2 n_class)."""
     agg = dataset.agg(F.count(F.lit(1)).alias("total_orders"),

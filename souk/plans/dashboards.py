@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.measures import mean_money, mean_of_integers, money_double, percentage
+from souk.functions.text import latin_words
 from souk.operators.joins import salted_left_join
 from souk.operators.totals import attach_totals
 from souk.plans.analyses import delivered, kpi_aggregates, kpi_columns
@@ -417,3 +418,70 @@ def order_approval_lag(fact_orders: DataFrame) -> DataFrame:
         mean_of_integers(F.col("_seconds"), F.col("_timed") * 3600).alias("average_approval_hours"),
         percentage(F.col("_within_hour"), F.col("_timed")).alias("approved_within_hour_percentage"),
     ).orderBy(F.desc("total_orders"), F.asc_nulls_last("order_status"))
+
+
+# ------------------------------------------------------- money, routes, complaints
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up exactly to their items plus freight.
+
+    Both sides are summed per order before they meet, and an order that only one side knows
+    counts as 0 on the other. The differences add up to all payments minus all items.
+    """
+    ordered = items.groupBy("order_id").agg(F.sum("item_total_value").alias("_ordered"),
+                                            F.count(F.lit(1)).alias("_items"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"), F.count(F.lit(1)).alias("_payments"))
+    both = ordered.join(paid, "order_id", "full").select(
+        "order_id", *[F.coalesce(c, F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias(n) for c, n in
+                      [("_ordered", "order_value"), ("_paid", "paid_value")]],
+        F.coalesce("_items", F.lit(0).cast("long")).alias("item_rows"),
+        F.coalesce("_payments", F.lit(0).cast("long")).alias("payment_rows"))
+    return both.where(F.col("paid_value") != F.col("order_value")).select(
+        "order_id", "order_value", "paid_value",
+        (F.col("paid_value") - F.col("order_value")).cast("decimal(18,2)").alias("difference"),
+        "item_rows", "payment_rows")
+
+
+def transit_route_performance(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                              sellers: DataFrame) -> DataFrame:
+    """Days to dispatch, days in transit and late share of delivered orders per route between states.
+
+    An order counts once per state that it ships from; unknown sellers and orders without
+    items fall under NULL. Spans are exact, not floored; those with a missing time are left out.
+    """
+    states = salted_left_join(
+        items.select("order_id", "order_item_id", "seller_id"), sellers.select("seller_id", "seller_state"),
+        "seller_id", ["order_id", "order_item_id"]).select("order_id", "seller_state").distinct()
+    pairs = delivered(orders).join(states, "order_id", "left").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left")
+    dispatch = F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_carrier_date"))
+    transit = F.timestamp_diff("SECOND", F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date"))
+    agg = pairs.groupBy("seller_state", "customer_state").agg(
+        F.countDistinct("order_id").alias("delivered_orders"), F.count(F.lit(1)).alias("_n"),
+        F.sum(dispatch).alias("_dispatch"), (F.count(dispatch) * 86400).alias("_dispatch_n"),
+        F.sum(transit).alias("_transit"), (F.count(transit) * 86400).alias("_transit_n"),
+        F.sum("is_late_delivery").alias("_late"))
+    return agg.select(
+        "seller_state", "customer_state", "delivered_orders",
+        mean_of_integers(F.col("_dispatch"), F.col("_dispatch_n")).alias("average_dispatch_days"),
+        mean_of_integers(F.col("_transit"), F.col("_transit_n")).alias("average_transit_days"),
+        percentage(F.col("_late"), F.col("_n")).alias("late_delivery_percentage"))
+
+
+def low_review_terms(reviews: DataFrame) -> DataFrame:
+    """Words of review comments: how many reviews hold each, and how many of those are low.
+
+    ``lift`` compares a word's share of low reviews with that of all commented reviews; above 1,
+    the word is typical of complaints. Each task counts its own reviews first, so a word that all
+    of them hold costs one row per task.
+    """
+    said = reviews.where(F.col("review_score").isNotNull() & (F.col("has_review_comment") == 1)).select(
+        "is_low_review", "review_comment_message")
+    total = said.agg(F.count(F.lit(1)).alias("_all"), F.sum("is_low_review").alias("_low"))
+    terms = said.select("is_low_review", F.explode(latin_words("review_comment_message")).alias("term")).groupBy(
+        "term").agg(F.count(F.lit(1)).alias("review_count"), F.sum("is_low_review").alias("low_review_count"))
+    share = F.col("low_review_count") / F.col("review_count")
+    return attach_totals(terms, total).select(
+        "term", "review_count", "low_review_count",
+        percentage(F.col("low_review_count"), F.col("review_count")).alias("low_review_percentage"),
+        F.when(F.col("_low") > 0, share / (F.col("_low") / F.col("_all"))).alias("lift"))

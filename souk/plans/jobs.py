@@ -1,34 +1,29 @@
-"""Whole jobs that write their results: RFM run, learned model run, exports."""
+"""Jobs around the low-review model: write its results, score orders that have no review yet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.learning import features, models
+from souk.learning import models
 from souk.learning.evaluation import classification_metrics
 
 
-def low_review_model_run(dataset: DataFrame, out_dir: str) -> DataFrame:
-    """Split, fit both models, evaluate, choose, and write predictions, importances, metrics.
+def low_review_model_run(trained: models.TrainedModels, out_dir: str) -> DataFrame:
+    """Choose between both trained models and write predictions, importances and metrics.
 
-    Fails on an empty model table. Preprocessing is fitted on training rows
-    only. Returns one row of rounded test metrics per model.
+    Returns one row of rounded test metrics per model.
     """
-    if not dataset.take(1):
-        raise ValueError("the low-review model table is empty")
-    split = features.stratified_split(dataset)
-    trained = models.train_both(split)
-    spark = dataset.sparkSession
-    models.low_review_predictions(trained).write.mode("overwrite").parquet(f"{out_dir}/predictions")
     best, _ = trained.best()
+    models.low_review_predictions(trained).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    records = models.metrics_records(trained)
+    records.write.mode("overwrite").json(f"{out_dir}/metrics")
+    spark = records.sparkSession
     importance = models.feature_importance(trained, spark)
     kind = ("random_forest_feature_importance" if best == models.FOREST
             else "absolute_logistic_regression_coefficient")
     importance.where(F.col("importance_type") == kind).write.mode("overwrite").parquet(
         f"{out_dir}/feature_importance")
-    records = models.metrics_records(trained)
-    records.write.mode("overwrite").json(f"{out_dir}/metrics")
     rows = []
     for name in models.MODEL_ORDER:
         m = classification_metrics(trained.scored_set(name)).first()
@@ -38,3 +33,15 @@ def low_review_model_run(dataset: DataFrame, out_dir: str) -> DataFrame:
                                       "recall double, f1_score double, _auc double")
     return out.select("model_name", "accuracy", "precision", "recall", "f1_score",
                       F.round("_auc", 4).alias("roc_auc"))
+
+
+def unreviewed_order_risk(trained: models.TrainedModels, waiting: DataFrame, out_dir: str) -> DataFrame:
+    """Score orders without a review and write them, riskiest first, replacing earlier output.
+
+    ``waiting`` has the feature columns of the model table, a row per order row to score.
+    """
+    risk = F.col("low_review_probability")
+    scored = trained.score(waiting).select("order_id", risk, (risk >= 0.5).cast("int").alias("predicted_low_review"))
+    riskiest = [F.desc("low_review_probability"), F.asc("order_id")]
+    scored.orderBy(*riskiest).write.mode("overwrite").parquet(out_dir)
+    return waiting.sparkSession.read.schema(scored.schema).parquet(out_dir).orderBy(*riskiest)

@@ -6,14 +6,13 @@ after a stop at any point converges to the same outputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.marketplace import Marketplace
 from souk.operators.quality import data_quality_summary
-from souk.plans import analyses, rfm, star
+from souk.plans import analyses, rfm
+from souk.plans.views import VIEW_SQL
 from souk.schemas import CLEAN_TABLES
 from souk.sources.files import csv_sink, union_all
 from souk.sources.tables import read_clean_tables
@@ -33,56 +32,52 @@ def clean_marketplace_tables(spark: SparkSession, raw_dir: str, clean_dir: str)
     return data_quality_summary({name: written[name] for name in CLEAN_TABLES})
 
 
-# Views of the warehouse in dependency order.
-WAREHOUSE_VIEWS = [
-    "dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_order_items",
-    "fact_orders", "fact_payments", "fact_reviews", "executive_kpis", "monthly_revenue",
-    "category_performance", "revenue_by_customer_state", "delivery_performance_by_state",
-    "review_delay_impact", "customer_rfm_base", "rfm_segments"]
-
-
-def _view_frames(t: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """How each view follows from the tables and views before it; ``t`` reads one by name."""
-    return {
-        "dim_customers": lambda: star.dim_customers(t("customers")),
-        "dim_products": lambda: star.dim_products(t("products")),
-        "dim_sellers": lambda: star.dim_sellers(t("sellers")),
-        "dim_date": lambda: star.dim_date(t("orders")),
-        "fact_order_items": lambda: star.fact_order_items(
-            t("order_items"), t("orders"), t("customers"), t("products"), t("sellers")),
-        "fact_orders": lambda: star.fact_orders(t("orders"), t("customers"), t("order_items"), t("reviews")),
-        "fact_payments": lambda: star.fact_payments(t("payments"), t("orders"), t("customers")),
-        "fact_reviews": lambda: star.fact_reviews(t("reviews"), t("orders"), t("customers")),
-        "executive_kpis": lambda: analyses.executive_kpis(t("fact_orders")),
-        "monthly_revenue": lambda: analyses.monthly_revenue(t("fact_order_items")),
-        "category_performance": lambda: analyses.category_performance(t("fact_order_items")),
-        "revenue_by_customer_state": lambda: analyses.revenue_by_customer_state(t("fact_orders")),
-        "delivery_performance_by_state": lambda: analyses.delivery_performance_by_state(t("fact_orders")),
-        "review_delay_impact": lambda: analyses.review_delay_impact(t("fact_reviews")),
-        "customer_rfm_base": lambda: rfm.customer_rfm_base(t("fact_orders")),
-        "rfm_segments": lambda: rfm.rfm_segments(rfm.rfm_scores(t("customer_rfm_base"))),
-    }
+#: Ranking people takes a distributed job, so this view reads rows stored at each refresh.
+STORED_VIEW = "rfm_segments"
+#: Views of the warehouse in dependency order.
+WAREHOUSE_VIEWS = [*VIEW_SQL, STORED_VIEW]
+#: What the sales dashboard imports from the warehouse.
+DASHBOARD_IMPORTS = [
+    "fact_orders", "fact_order_items", "fact_payments", "fact_reviews", "dim_customers", "dim_products", "dim_sellers",
+    "dim_date", "executive_kpis", "monthly_revenue", "category_performance", "revenue_by_customer_state",
+    "delivery_performance_by_state", "review_delay_impact", "customer_rfm_base"]
 
 
 def warehouse_build(spark: SparkSession, clean_dir: str, namespace: str, location: str) -> None:
     """Load the nine clean tables into ``namespace`` and define the sixteen views there.
 
-    Tables are stored at ``location/<table>``. Each view's rows are computed once, from
-    the tables and views before it, and stored at ``location/views/<view>``; the view
-    reads them, so every session on the catalog sees the same figures until the next
-    refresh. Only these tables and views are replaced: other objects of the namespace
-    and the session's temporary views stay.
+    Tables are stored at ``location/<table>``. The views are SQL over the tables, so every
+    session on the catalog sees new rows at once; only ``rfm_segments`` keeps its rows, at
+    ``location/views/rfm_segments``, until the next refresh. Only these tables and views are
+    replaced: other objects of the namespace and the session's temporary views stay.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     clean = read_clean_tables(spark, clean_dir)
     for name in CLEAN_TABLES:
         (clean[name].write.mode("overwrite").format("parquet")
          .option("path", f"{location}/{name}").saveAsTable(f"{namespace}.{name}"))
-    for name, frame in _view_frames(lambda n: spark.table(f"{namespace}.{n}")).items():
-        path = f"{location}/views/{name}"
-        frame().write.mode("overwrite").parquet(path)
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
-        spark.catalog.refreshByPath(path)
+    for name, statement in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {statement.format(ns=namespace)}")
+    path = f"{location}/views/{STORED_VIEW}"
+    base = spark.table(f"{namespace}.customer_rfm_base")
+    rfm.rfm_segments(rfm.rfm_scores(base)).write.mode("overwrite").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{STORED_VIEW} AS SELECT * FROM parquet.`{path}`")
+    spark.catalog.refreshByPath(path)
+
+
+def dashboard_import(session: SparkSession, namespace: str) -> DataFrame:
+    """Rows and columns of the fifteen objects that the dashboard imports, as they are now.
+
+    Any session on the catalog can import; it defines nothing, and its own temporary views of
+    the same names do not matter. A session remembers the files of a table it has read, so those
+    of the clean tables are looked up again.
+    """
+    for name in CLEAN_TABLES:
+        session.catalog.refreshTable(f"{namespace}.{name}")
+    frames = {name: session.table(f"{namespace}.{name}") for name in DASHBOARD_IMPORTS}
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("object_name"), "row_count", F.lit(len(df.columns)).alias("column_count"))
+        for name, df in frames.items()])
 
 
 def warehouse_row_counts(spark: SparkSession, namespace: str) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.learning import features, models
 from souk.marketplace import Marketplace
-from souk.operators import approx, quality
+from souk.operators import approx, quality, quarantine
 from souk.plans import analyses, dashboards, insights, jobs, rfm, star, warehouse
 from souk.schemas import CLEAN_SCHEMAS, EXPECTED_SOURCES
 from souk.session import job_dir
 from souk.sources import files
+from souk.sources.tables import read_raw_tables, tables_version
 
 # The nine raw tables in the order the audit reports them.
 RAW_TABLE_ORDER = ["order_headers", "customers", "order_items", "payments", "reviews",
@@ -250,21 +251,40 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.one_hot_encode(low_review_dataset(spark, tables_dir))
 
 
+def _stored_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model table written once, for jobs that read it several times."""
+    path = job_dir(spark, "model_table", fresh=True)
+    low_review_dataset(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.assemble_features(low_review_dataset(spark, tables_dir))
+    return features.assemble_features(_stored_model_table(spark, tables_dir))
 
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the balanced logistic regression fitted on every model-table row."""
-    dataset = low_review_dataset(spark, tables_dir)
+    dataset = _stored_model_table(spark, tables_dir)
     fitted = features.fit_features(dataset)
     model = models.train_logistic_regression(fitted.transform(dataset))
     return models.coefficient_table(model, fitted.names, spark)
 
 
+#: Raised when the features or the settings of the models change, so that stored ones are not used again.
+_MODEL_VERSION = 1
+_MODEL_TABLES = ["order_headers", "customers", "order_items", "payments", "reviews", "products",
+                 "product_categories", "sellers"]
+
+
 def trained_models(spark: SparkSession, tables_dir: str) -> models.TrainedModels:
-    """Both models trained on the split of ``tables_dir``."""
-    return models.train_both(features.stratified_split(low_review_dataset(spark, tables_dir)))
+    """Both models for the present state of the tables.
+
+    They are trained by the first query that needs them and stored in the shared folder,
+    from where later queries and sessions load them until a table changes.
+    """
+    state = tables_version(spark, tables_dir, _MODEL_TABLES)
+    folder = job_dir(spark, f"low_review_model/v{_MODEL_VERSION}/{state}")
+    return models.load_models(spark, folder) or models.train_models(low_review_dataset(spark, tables_dir), folder)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,19 +314,32 @@ def model_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def low_review_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole learned job; outputs land under the shared folder."""
-    return jobs.low_review_model_run(low_review_dataset(spark, tables_dir),
+    return jobs.low_review_model_run(trained_models(spark, tables_dir),
                                      job_dir(spark, "low_review_model_run", fresh=True))
 
 
+def unreviewed_order_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of a low review for delivered orders that have no score yet, riskiest first."""
+    m = _m(spark, tables_dir)
+    waiting = features.unreviewed_orders(m.fact_orders, m.fact_items, m.fact_payments)
+    return jobs.unreviewed_order_risk(trained_models(spark, tables_dir), waiting,
+                                      job_dir(spark, "unreviewed_order_risk", fresh=True))
+
+
 # ------------------------------------------------------------ audits, files
 
 def raw_data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, NULL cells and repeated rows of each of the nine raw tables."""
-    from souk.sources.tables import read_raw_tables
     raw = read_raw_tables(spark, tables_dir, RAW_TABLE_ORDER)
     return quality.data_quality_summary(raw)
 
 
+def rejected_value_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw values that cleaning blanks or drops, set aside in the shared folder and counted."""
+    return quarantine.quarantine_rejected_values(read_raw_tables(spark, tables_dir, list(quarantine.RULES)),
+                                                 job_dir(spark, "rejected_values", fresh=True))
+
+
 def raw_source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence, rows, columns and column names of the nine expected raw inputs."""
     return quality.source_inventory(spark, tables_dir, EXPECTED_SOURCES)
@@ -335,6 +368,15 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{root}/tables")
 
 
+def dashboard_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new session reads for the dashboard from a warehouse that this one refreshed."""
+    root = job_dir(spark, "dashboard_import", fresh=True)
+    warehouse.clean_marketplace_tables(spark, tables_dir, f"{root}/clean")
+    warehouse.warehouse_build(spark, f"{root}/clean", "souk_dashboard", f"{root}/tables")
+    imported = warehouse.dashboard_import(spark.newSession(), "souk_dashboard")
+    return spark.createDataFrame(imported.collect(), imported.schema)
+
+
 def warehouse_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "warehouse_layout", fresh=True)
     warehouse.clean_marketplace_tables(spark, tables_dir, f"{root}/clean")
@@ -435,3 +477,19 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_approval_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.order_approval_lag(_m(spark, tables_dir).fact_orders)
+
+
+def transit_route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.transit_route_performance(m.orders, m.customers, m.items, m.sellers)
+
+
+# ------------------------------------------------------- money and complaints
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _m(spark, tables_dir)
+    return dashboards.payment_reconciliation(m.items, m.payments)
+
+
+def low_review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.low_review_terms(_m(spark, tables_dir).reviews)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from souk.sources.files import union_all
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +33,14 @@ def read_clean_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFram
         df = spark.read.parquet(f"{clean_dir.rstrip('/')}/{name}")
         out[name] = df.select(*[df[f.name].cast(f.dataType) for f in schema.fields])
     return out
+
+
+def tables_version(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """A short name for the present state of raw tables: it changes with any of their files.
+
+    Only paths, sizes and times of the files are read.
+    """
+    files = union_all([spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/{n}.parquet").select(
+        "path", "length", "modificationTime") for n in names])
+    count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{count}-{int(total) % (1 << 64):016x}"

@@ -88,3 +88,11 @@ def test_category_slices_count_each_order_once_per_category(spark):
     rows = [tuple(r)[:8] for r in kpi_measures_by_category(orders, items, products).collect()]
     assert rows == [("books", 1, 1, 0.0, 10.0, 1.0, 11.0, 10.0), ("toys", 2, 1, 100.0, 30.0, 3.0, 33.0, 15.0),
                     (None, 1, 1, 0.0, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_routes_of_unknown_sellers_are_kept(spark, scratch_dir):
+    rows = edge_case_rows()
+    rows["order_items"] = [*rows["order_items"], ("o1", 5, "pa", "nobody", None, "1.00", "1.00")]
+    routes = q.transit_route_performance(spark, write_raw_tables(spark, scratch_dir, rows)).collect()
+    assert {(r["seller_state"], r["customer_state"]): r["delivered_orders"] for r in routes} == {
+        ("SP", "SP"): 3, (None, "SP"): 2}  # o1 ships from both, o4 has no items

@@ -35,6 +35,14 @@ def test_parsers(spark):
     assert [g is not None for g in got] == [True, True, False, False, False, False]
 
 
+def test_values_that_do_not_fit_are_null(spark):
+    df = spark.createDataFrame([("99999999999",), ("9" * 20,), ("-99999999999",), ("1e30",), ("7",)], "x string")
+    assert [r[0] for r in df.select(parse_int("x")).collect()] == [None, None, None, None, 7]
+    assert [r[0] for r in df.select(parse_zip("x")).collect()] == [99999999999, None, -99999999999, None, 7]
+    broken = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01 10:00:00\n",), ("\n2024-01-01",)], "x string")
+    assert [r[0] for r in broken.select(parse_timestamp("x")).collect()] == [None, None, None]
+
+
 def test_rounding_is_exact_half_away_from_zero(spark):
     df = spark.createDataFrame([(1005, 1000), (-1005, 1000), (1, 3), (2, 3), (0, 0), (5, 2),
                                 (-5, 2)], "n long, d long")

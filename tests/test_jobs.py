@@ -56,6 +56,31 @@ def test_warehouse_refresh_counts_match_queries_and_rerun(spark, scratch_dir):
     assert _multiset(other.table("wh_test.monthly_revenue")) == _multiset(q.monthly_revenue(spark, d))
 
 
+def test_views_follow_the_tables_in_every_session(spark, scratch_dir):
+    d, clean = tables("odd"), os.path.join(scratch_dir, "clean")
+    warehouse.clean_marketplace_tables(spark, d, clean)
+    warehouse.warehouse_build(spark, clean, "wh_live", os.path.join(scratch_dir, "tables"))
+    for name in warehouse.DASHBOARD_IMPORTS:
+        view, query = spark.table(f"wh_live.{name}"), getattr(q, name)(spark, d)
+        assert view.dtypes == query.dtypes, name
+        assert _rounded(view) == _rounded(query), name
+
+    dashboard = spark.newSession()
+    dashboard.range(5).createOrReplaceTempView("fact_orders")
+    before = {r.object_name: r for r in warehouse.dashboard_import(dashboard, "wh_live").collect()}
+    assert len(before) == 15 and before["fact_orders"].column_count == 28
+    spark.table("wh_live.orders").limit(1).withColumn("order_id", F.lit("new")).withColumn(
+        "customer_id", F.lit("nobody")).write.insertInto("wh_live.orders")
+    after = {r.object_name: r.row_count for r in warehouse.dashboard_import(dashboard, "wh_live").collect()}
+    assert after["fact_orders"] == before["fact_orders"].row_count + 1
+    assert after["fact_payments"] == before["fact_payments"].row_count
+    assert dashboard.table("fact_orders").count() == 5
+
+
+def _rounded(df):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+
 def test_export_writes_thirteen_ordered_results(spark, scratch_dir):
     out = os.path.join(scratch_dir, "export")
     manifest = {r.result_name: (r.row_count, r.column_count) for r in
@@ -111,10 +136,10 @@ def test_cleaning_job_fails_before_writing_when_an_input_is_missing(spark, scrat
 def test_model_run_fails_on_an_empty_model_table(spark, scratch_dir):
     import pytest
 
-    from souk.plans.jobs import low_review_model_run
+    from souk.learning.models import train_models
     empty = q.low_review_dataset(spark, tables("sf0.001")).limit(0)
     with pytest.raises(ValueError):
-        low_review_model_run(empty, os.path.join(scratch_dir, "model"))
+        train_models(empty, os.path.join(scratch_dir, "model"))
 
 
 def test_reports_over_written_clean_tables_equal_reports_over_raw(spark, scratch_dir):

@@ -101,3 +101,67 @@ def test_logistic_regression_reaches_the_optimum(spark):
     p = 1 / (1 + np.exp(-(x @ beta + b0)))
     grad = x.T @ (w * (p - y)) + beta
     assert np.abs(grad).max() < 1e-3 and abs((w * (p - y)).sum()) < 1e-3
+
+
+# ------------------------------------------------ stored models and what follows from them
+
+def _auc(pairs):
+    pos, neg = [s for a, s in pairs if a == 1], [s for a, s in pairs if a == 0]
+    return sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+
+
+def test_learned_results_follow_from_the_stored_models(spark, monkeypatch):
+    d = tables("sf0.01")
+    trained = q.trained_models(spark, d)
+    monkeypatch.setattr(models, "train_models", None)  # from here on the store must do
+    test_rows = {r["order_id"]: r[features.LABEL] for r in q.stratified_split(spark, d).where(
+        "split = 'test'").collect()}
+
+    forest = q.train_random_forest(spark, d).collect()
+    assert {r["order_id"]: r["is_low_review"] for r in forest} == test_rows
+    assert _auc([(r["is_low_review"], r["low_review_probability"]) for r in forest]) >= 0.6
+
+    best = q.select_best_model(spark, d).first()
+    assert best["roc_auc"] == max(round(a, 4) for a in trained.aucs.values()) >= 0.6
+
+    predictions = q.low_review_predictions(spark, d).collect()
+    risks = [r["low_review_probability"] for r in predictions]
+    assert risks == sorted(risks, reverse=True) and len(predictions) == len(forest)
+    assert all(r["predicted_low_review"] == (r["low_review_probability"] >= 0.5) for r in predictions)
+    assert round(_auc([(r["actual_low_review"], r["low_review_probability"]) for r in predictions]), 4) == best["roc_auc"]
+
+    importance = q.feature_importance(spark, d).collect()
+    shares = [r["importance"] for r in importance if r["importance_type"] == "random_forest_feature_importance"]
+    assert len(shares) == len(trained.fitted.names) and abs(sum(shares) - 1) < 1e-9
+
+    run = {r["model_name"]: r for r in q.low_review_model_run(spark, d).collect()}
+    right = sum(r["actual_low_review"] == r["predicted_low_review"] for r in predictions)
+    assert run[best["model_name"]]["accuracy"] == round(right / len(predictions), 4)
+    assert {r["model_name"] for r in q.model_metrics_json(spark, d).collect()} == set(models.MODEL_ORDER)
+
+
+def test_unreviewed_orders_are_scored(spark):
+    d = tables("sf0.01")
+    scored = q.unreviewed_order_risk(spark, d).collect()
+    waiting = q.fact_orders(spark, d).where("order_status = 'delivered' and review_score is null").collect()
+    assert sorted(r["order_id"] for r in scored) == sorted(r["order_id"] for r in waiting) and scored
+    assert all(0 <= r["low_review_probability"] <= 1 for r in scored)
+    risks = [r["low_review_probability"] for r in scored]
+    assert risks == sorted(risks, reverse=True)
+
+    trained = q.trained_models(spark, d)
+    one = q.low_review_dataset(spark, d).limit(1)
+    unseen = one.withColumn("customer_state", F.lit("??")).withColumn("main_product_category", F.lit("new"))
+    both = unseen.unionAll(unseen).withColumn("order_id", F.monotonically_increasing_id().cast("string"))
+    risks = [r["low_review_probability"] for r in trained.score(both).collect()]
+    assert len(risks) == 2 and risks[0] == risks[1]
+
+
+def test_assembled_features_are_scaled_and_encoded(spark):
+    d = tables("odd")
+    rows = np.array([r["features"] for r in q.assemble_features(spark, d).collect()])
+    numerics = rows[:, :len(features.NUMERIC_FEATURES)]
+    assert np.allclose(numerics.mean(axis=0), 0, atol=1e-6)
+    assert np.all(np.isclose(numerics.std(axis=0), 1, atol=1e-6) | np.isclose(numerics.std(axis=0), 0))
+    categories = rows[:, len(features.NUMERIC_FEATURES):]
+    assert set(np.unique(categories)) == {0.0, 1.0} and np.all(categories.sum(axis=1) == 2)
