@@ -15,7 +15,7 @@ from souk.plans import analyses, rfm
 from souk.plans.views import VIEW_SQL
 from souk.schemas import CLEAN_TABLES
 from souk.sources.files import csv_sink, union_all
-from souk.sources.tables import read_clean_tables
+from souk.sources.tables import read_clean_tables, stored_bytes
 
 
 def clean_marketplace_tables(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
@@ -102,19 +102,27 @@ def warehouse_refresh(spark: SparkSession, clean_dir: str, namespace: str,
 
 
 ORDER_KEYED = ["order_items", "payments", "reviews"]
+BUCKET_BYTES = 256 << 20
+
+
+def bucket_count(spark: SparkSession, clean_dir: str) -> int:
+    """Buckets of about ``BUCKET_BYTES`` for the largest order-keyed table, as a power of two."""
+    largest = max(stored_bytes(spark, f"{clean_dir}/{t}") for t in ["orders", *ORDER_KEYED])
+    return 1 << (largest // BUCKET_BYTES).bit_length()
 
 
 def warehouse_layout(spark: SparkSession, clean_dir: str, namespace: str, location: str,
-                     buckets: int = 16) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Store orders by purchase month and order-keyed tables bucketed by order id.
 
     Orders are partitioned by ``purchase_year_month`` (month filters prune
     whole folders) and all four order-keyed tables are bucketed and sorted by
     order_id with the same bucket count, so joins on order_id read matching
     buckets without a shuffle. Rows are dealt by bucket before the write, so each
-    month and bucket is one file; size ``buckets`` to the data. Returns one row per stored table: its layout
-    and row count.
+    month and bucket is one file. Without ``buckets`` their number follows the size of the
+    tables. Returns one row per stored table: its layout and row count.
     """
+    buckets = buckets or bucket_count(spark, clean_dir)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     clean = read_clean_tables(spark, clean_dir)
     (clean["orders"].repartition(buckets, "order_id").write.mode("overwrite").format("parquet")

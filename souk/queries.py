@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.learning import features, models
 from souk.marketplace import Marketplace
 from souk.operators import approx, quality, quarantine
-from souk.plans import analyses, dashboards, insights, jobs, rfm, star, warehouse
+from souk.plans import analyses, dashboards, insights, jobs, layout, rfm, star, warehouse
 from souk.schemas import CLEAN_SCHEMAS, EXPECTED_SOURCES
 from souk.session import job_dir
 from souk.sources import files
@@ -380,7 +380,9 @@ def dashboard_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "warehouse_layout", fresh=True)
     warehouse.clean_marketplace_tables(spark, tables_dir, f"{root}/clean")
-    return warehouse.warehouse_layout(spark, f"{root}/clean", "souk_layout", f"{root}/tables")
+    keyed = warehouse.warehouse_layout(spark, f"{root}/clean", "souk_layout", f"{root}/tables")
+    facts = layout.clustered_facts(spark, f"{root}/clean", "souk_layout", f"{root}/facts")
+    return keyed.unionByName(facts, allowMissingColumns=True)
 
 
 def analysis_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,3 +44,9 @@ def tables_version(spark: SparkSession, tables_dir: str, names: list[str]) -> st
         "path", "length", "modificationTime") for n in names])
     count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     return f"{count}-{int(total) % (1 << 64):016x}"
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files under a folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.agg(F.sum("length")).first()[0] or 0
