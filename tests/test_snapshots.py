@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from souk.operators.snapshots import merge_order_snapshots
+from pyspark.sql import functions as F
+
+from souk.operators.snapshots import OrderSnapshots, merge_order_snapshots
 from souk.schemas import RAW_SCHEMAS
+from tests.conftest import tables
 
 SCHEMA = RAW_SCHEMAS["order_headers"].simpleString()[:-1] + ",batch_id:int>"
 
@@ -44,3 +47,21 @@ def test_old_snapshot_in_a_later_batch_does_not_undo_delivery(spark):
     late = spark.createDataFrame([_row("o1", "shipped", "2024-01-02 00:00:00", None, 5)], SCHEMA)
     for first, then in ((delivered, late), (late, delivered)):
         assert merge_order_snapshots(first, then).first()["order_status"] == " Delivered "
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    rows = spark.read.parquet(f"{tables('odd')}/order_headers.parquet")
+    early = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) > 0)
+    late = rows.exceptAll(early)
+    table = OrderSnapshots(spark, scratch_dir, buckets=16)
+    assert len(table.apply(0, early)) == 16
+    before = table.parts.folders()["orders"]
+    few = late.orderBy("order_id", *rows.columns[1:]).limit(3).cache()
+    touched = table.apply(1, few)
+    after = table.parts.folders()["orders"]
+    assert 0 < len(touched) <= 3 and {b for b in after if after[b] != before[b]} == touched
+    assert table.apply(1, few) == set() and table.parts.folders()["orders"] == after
+
+    tagged = early.withColumn("batch_id", F.lit(0)).unionByName(few.withColumn("batch_id", F.lit(1)))
+    want = merge_order_snapshots(tagged.limit(0), tagged)
+    assert sorted(map(tuple, table.current().collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
