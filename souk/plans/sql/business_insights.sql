@@ -23,4 +23,4 @@ UNION ALL SELECT * FROM (SELECT 'top_state', k, v FROM bi_state WHERE v IS NOT N
 UNION ALL SELECT * FROM (SELECT 'highest_late_state', k, v FROM bi_late WHERE v IS NOT NULL ORDER BY v DESC, k NULLS LAST LIMIT 1)
 UNION ALL SELECT * FROM (SELECT 'best_delay_bucket', k, v FROM bi_delay WHERE v IS NOT NULL ORDER BY v DESC, k NULLS LAST LIMIT 1)
 UNION ALL SELECT * FROM (SELECT 'worst_delay_bucket', k, v FROM bi_delay WHERE v IS NOT NULL ORDER BY v ASC, k NULLS LAST LIMIT 1)
-UNION ALL SELECT * FROM (SELECT 'worst_review_category', k, v FROM bi_low WHERE v IS NOT NULL ORDER BY v DESC, k NULLS LAST LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'worst_review_category', k, v FROM bi_low ORDER BY v DESC NULLS FIRST, k NULLS LAST LIMIT 1)

@@ -329,8 +329,8 @@ def unreviewed_order_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ audits, files
 
 def raw_data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, columns, NULL cells and repeated rows of each of the nine raw tables."""
-    raw = read_raw_tables(spark, tables_dir, RAW_TABLE_ORDER)
+    """Rows, columns, NULL cells and repeated rows of each of the nine raw tables, as they are stored."""
+    raw = {n: spark.read.parquet(f"{tables_dir.rstrip('/')}/{n}.parquet") for n in RAW_TABLE_ORDER}
     return quality.data_quality_summary(raw)
 
 

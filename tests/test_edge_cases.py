@@ -89,3 +89,12 @@ def test_rfm_base_and_both_recency_directions(spark, edge_dir):
     recent = {r.customer_unique_id: r.rfm_score
               for r in q.rfm_scores_recent_best(spark, edge_dir).collect()}
     assert recent == {"u1": "133", "u2": "211", "u3": "322"}
+
+
+def test_audit_counts_columns_that_are_not_declared(spark, tmp_path):
+    folder = write_raw_tables(spark, str(tmp_path), edge_case_rows())
+    wider = spark.read.parquet(f"{folder}/sellers.parquet").selectExpr("*", "cast(null as string) as note")
+    rows = [tuple(r) for r in wider.collect()]
+    spark.createDataFrame(rows, wider.schema).write.mode("overwrite").parquet(f"{folder}/sellers.parquet")
+    audit = _by(q.raw_data_quality_summary(spark, folder).collect(), "table_name")["sellers"]
+    assert (audit.row_count, audit.column_count, audit.null_cells) == (1, 5, 1)
