@@ -14,6 +14,7 @@ from souk.operators.quality import data_quality_summary
 from souk.plans import analyses, rfm
 from souk.plans.views import VIEW_SQL
 from souk.schemas import CLEAN_TABLES
+from souk.session import job_dir
 from souk.sources.files import csv_sink, union_all
 from souk.sources.tables import read_clean_tables, stored_bytes
 
@@ -146,10 +147,18 @@ def warehouse_layout(spark: SparkSession, clean_dir: str, namespace: str, locati
 def export_analyses(m: Marketplace, out_dir: str) -> DataFrame:
     """Run the thirteen named analyses, write each as a headed CSV folder, return a manifest.
 
-    Sorted results keep their order in the files: Spark writes a globally
-    sorted frame as ordered part files.
+    The facts are written to the shared folder first, so the raw tables are cleaned once and
+    not for each analysis. Sorted results keep their order in the files: Spark writes a
+    globally sorted frame as ordered part files.
     """
-    fo, fi, fp, fr = m.fact_orders, m.fact_items, m.fact_payments, m.fact_reviews
+    spark, facts = m.spark, job_dir(m.spark, "export_facts", fresh=True)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{facts}/{name}")
+        return spark.read.parquet(f"{facts}/{name}")
+
+    fo, fi = stored("orders", m.fact_orders), stored("items", m.fact_items)
+    fp, fr = stored("payments", m.fact_payments), stored("reviews", m.fact_reviews)
     results = {
         "executive_kpis": analyses.executive_kpis(fo),
         "monthly_revenue": analyses.monthly_revenue(fi),
@@ -166,7 +175,6 @@ def export_analyses(m: Marketplace, out_dir: str) -> DataFrame:
         "delivery_delay_by_product_category":
             analyses.delivery_delay_by_product_category(fi, 100, 20),
     }
-    spark = m.spark
     rows = []
     for name, df in results.items():
         path = f"{out_dir}/{name}"
