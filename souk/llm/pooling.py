@@ -56,9 +56,9 @@ def nullable(row: pa.StructArray) -> pa.StructArray:
 
 def ask(chunk: int, keys: np.ndarray, numbers: np.ndarray, ranges: int) -> pa.Table:
     """Packed questions of a chunk; ``keys`` are distinct and sorted."""
-    edges = [(k << 64) // ranges for k in range(1, ranges)]
-    cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)), len(keys)]
-    parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    owner = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    found, cuts = np.unique(owner, return_index=True)
+    parts = list(zip(found.tolist(), cuts, [*cuts[1:], len(keys)], strict=True)) if len(keys) else []
     return pa.table({
         "range": pa.array([k for k, _, _ in parts], pa.int32()),
         "chunk": pa.array([chunk] * len(parts), pa.int64()),

@@ -6,10 +6,12 @@ what follows clearly better than the next shorter one, by the bits it saves over
 whole training text; chances are smoothed by that shorter context, and each word is
 scored in the longest context kept. Word frequency alone is the baseline.
 
-The tree is never in one place. Chunks of documents ask, through ``pooling``, how
-often their word runs occur in training, order by order; then how many kinds of words
-follow their contexts; then how many bits those contexts save. Each answer sums up
-what all chunks have to say, so the tree grows with the corpus.
+The tree is never in one place. It is dealt by the word before: all that follows a
+word, with its longer contexts, is one branch, and a task grows whole branches. Chunks
+of documents first ask, through ``pooling``, how often each word occurs. Then they send
+every different run of words once, to the branch that it belongs to, and get back its
+chance. Words with very many followers have their branch split by the word before
+them, and only what follows such a word directly is added up between the tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from souk.llm import pooling
 from souk.llm.pooling import (
     ASKED, answer, answers_of, ask, column, count_chunks, in_chunks, nullable)
 from souk.llm.words import BLANK_PARTED, Words, mix
@@ -33,106 +36,161 @@ GAIN = 3.0
 LEAST = 2
 #: Weight of the shorter context's chances, for each kind of word seen and one more.
 SHORTER = 3
-_END = np.uint64(1)  # stands for the end of a text, and before its first word
-_KINDS, _SAVED = DEPTH + 1, DEPTH + 2  # questions after those about runs of each order
+_NONE, _END = np.uint64(0), np.uint64(1)  # no word; the end of a text, which also comes before its first word
 _TRAIN, _TEXT = "_train", "_text"
+_RUNS = "range int, chunk long, whole double, split long, names binary, counts binary, runs binary, used binary"
+_FOLLOWERS = "range int, before long, word long, used long, total long, usual double"
 
 
 class _Chunk:
-    """Tokens of some texts, with all that was answered about their runs and contexts.
+    """Tokens of some texts, as numbers of the words in ``names``."""
 
-    ``runs[k]`` has the hash of each token with the k before it. Rolled by one token,
-    it names the context of k + 1 tokens; the last token, an end, comes before the first.
-    """
-
-    def __init__(self, rows: pa.Table, answers: pa.Table | None, step: int):
+    def __init__(self, rows: pa.Table):
         words = Words(column(rows, _TEXT), BLANK_PARTED)
         self.sizes = words.counts + 1
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.trained = column(rows, _TRAIN).to_numpy(zero_copy_only=False)[self.text]
         tokens = np.full(len(self.text), _END, np.uint64)
         tokens[np.arange(len(words)) + words.text] = words.hashes
-        self.answers, follows = answers, np.roll(tokens, 1) != _END
-        run, live = tokens, np.arange(len(tokens))
-        self.live, self.context, self.counts, self.before, self.new = [], [], [], [], []
-        inside = np.ones(len(tokens), bool)
-        for k in range(min(step, DEPTH) + 1):
+        self.names, self.word = np.unique(tokens, return_inverse=True)
+
+    def used(self) -> np.ndarray:
+        """How often training has each word here."""
+        return np.bincount(self.word, self.trained, len(self.names)).astype(np.int32)
+
+
+class _Runs:
+    """The different runs of words of a chunk, each with the words before it that may be its context.
+
+    ``of`` says which run each of the tokens ``asked`` ends; other tokens have no context.
+    ``order`` sorts the runs by the range of their branch.
+    """
+
+    def __init__(self, chunk: _Chunk, counts: np.ndarray, ranges: int, split: int):
+        none, end = len(chunk.names), np.searchsorted(chunk.names, _END)
+        seen, inside, before = np.append(counts >= LEAST, False), True, []
+        for k in range(1, DEPTH + 1):
+            near = np.roll(chunk.word, k)
+            before.append(np.where(inside & seen[near], near, none))
+            inside = (before[-1] != none) & (before[-1] != end)
+        self.asked = np.flatnonzero(before[0] != none)
+        self.of = before[0][self.asked]
+        first = self.asked
+        for part in (*before[1:], chunk.word):
+            _, first, self.of = np.unique(self.of * (none + 1) + part[self.asked], return_index=True,
+                                          return_inverse=True)
+        first = self.asked[first]
+        self.runs = np.stack([chunk.word[first], *(b[first] for b in before)])
+        self.used = np.bincount(self.of, chunk.trained[self.asked], len(first)).astype(np.int32)
+        self.names, self.counts = np.append(chunk.names, _NONE), np.append(counts, 0)
+        word, near, next_near = self.runs[:3]
+        parts = (self.counts[near] // split + 1).astype(np.uint64)
+        part = mix(self.names[np.where(near == end, word, next_near)]) % parts
+        self.range = ((mix(self.names[near] + part) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        self.order = np.argsort(self.range, kind="stable")
+
+    def packed(self, chunk: int, whole: float, split: int) -> pa.Table:
+        """One row per range, with a word list of its own so that runs take few bytes."""
+        ranges, cuts = np.unique(self.range[self.order], return_index=True)
+        names, counts, runs, used = [], [], [], []
+        for a, b in zip(cuts, np.append(cuts, len(self.order))[1:], strict=True):
+            own = self.order[a:b]
+            listed, place = np.unique(self.runs[:, own], return_inverse=True)
+            names.append(self.names[listed].tobytes())
+            counts.append(self.counts[listed].tobytes())
+            runs.append(place.astype(np.uint16 if len(listed) <= 1 << 16 else np.uint32).tobytes())
+            used.append(self.used[own].tobytes())
+        return pa.table({
+            "range": pa.array(ranges.astype(np.int32)), "chunk": pa.array([chunk] * len(ranges), pa.int64()),
+            "whole": pa.array([whole] * len(ranges), pa.float64()),
+            "split": pa.array([split] * len(ranges), pa.int64()),
+            **{n: pa.array(c, pa.binary()) for n, c in zip(
+                ["names", "counts", "runs", "used"], [names, counts, runs, used], strict=True)}})
+
+
+class _Branches:
+    """All runs that were sent to one range, under common word numbers."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by("chunk")  # a task that runs again must answer the same
+        names = [np.frombuffer(p, np.uint64) for p in self.rows["names"].to_pylist()]
+        used = [np.frombuffer(p, np.int32) for p in self.rows["used"].to_pylist()]
+        self.names, place = np.unique(np.concatenate(names), return_inverse=True)
+        self.counts = np.zeros(len(self.names), np.int64)
+        self.counts[place] = np.frombuffer(b"".join(self.rows["counts"].to_pylist()), np.int64)
+        self.ends = np.cumsum([len(u) for u in used])
+        places = np.split(place, np.cumsum([len(n) for n in names])[:-1])
+        runs = [p[np.frombuffer(r, f"u{len(r) // (DEPTH + 1) // len(u)}").reshape(DEPTH + 1, -1)]
+                for p, r, u in zip(places, self.rows["runs"].to_pylist(), used, strict=True)]
+        self.word, *self.before = np.concatenate(runs, axis=1)
+        self.used = np.concatenate(used)
+        self.usual = (self.counts + 0.5) / (self.rows["whole"][0].as_py() + 0.5)
+        #: Words whose branch is split, so that their direct followers are in several ranges.
+        self.wide = self.counts >= self.rows["split"][0].as_py()
+
+    def followers(self) -> pa.Table:
+        """What follows words with split branches here, and how often."""
+        own = np.flatnonzero(self.wide[self.before[0]])
+        pairs, of = np.unique(self.before[0][own] * len(self.names) + self.word[own], return_inverse=True)
+        before, word = np.divmod(pairs, len(self.names))
+        return pa.table({
+            "range": pa.array([self.rows["range"][0].as_py()] * len(pairs), pa.int32()),
+            "before": self.names[before].view(np.int64), "word": self.names[word].view(np.int64),
+            "used": np.bincount(of, self.used[own], len(pairs)).astype(np.int64),
+            "total": self.counts[before], "usual": self.usual[word]})
+
+    def chances(self, followers: pa.Table) -> np.ndarray:
+        """Chance of each run's last word in the longest context kept."""
+        size, above = len(self.names), self.usual[self.word]
+        best, live = above.copy(), np.arange(len(self.word))
+        context = np.zeros(len(live), np.int64)
+        for k, before in enumerate(self.before):
+            there = self.names[before[live]] != _NONE
+            live = live[there]
+            context = np.unique(context[there] * size + before[live], return_inverse=True)[1]
             if k:
-                context, times = np.roll(run, 1), np.roll(self.counts[-1], 1)
-                if k > 1:
-                    inside = np.roll(inside, 1) & follows
-                live = np.flatnonzero(inside & (times >= LEAST))
-                self.context.append(context[live])
-                self.before.append(times[live])
-                run = mix(context * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(k))
-            self.live.append(live)
-            self.keys, first, self.of = np.unique(run[live], return_index=True, return_inverse=True)
-            if k < step:
-                found = self._answers(k, np.int64)
-                counts = np.zeros(len(tokens), np.int64)
-                counts[live] = (found >> 1)[self.of]
-                self.counts.append(counts)
-                new = np.zeros(len(live), bool)
-                new[first] = found & 1
-                self.new.append(new)
-        if step > DEPTH:
-            self.keys, self.of = np.unique(np.concatenate(self.context), return_inverse=True)
-        if step > _KINDS:
-            self._blend()
-
-    def _answers(self, step: int, kind: type) -> np.ndarray:
-        return answers_of(self.answers.filter(pc.equal(self.answers["step"], step)), kind)
-
-    def _blend(self) -> None:
-        """Chances of each token by order, from its counts and the shorter context's chance."""
-        self.kinds = self._answers(_KINDS, np.int64)[self.of]
-        whole = pc.max(self.answers["whole"]).as_py()
-        self.base = np.log10((self.counts[0] + 0.5) / whole)
-        # Half a count is left for words that neither training nor these texts have.
-        self.chances = [(self.counts[0] + 0.5) / (whole + 0.5)]
-        ends = np.cumsum([0, *map(len, self.context)])
-        self.gains = np.zeros(ends[-1])
-        for k, live in enumerate(self.live[1:], 1):
-            own = slice(ends[k - 1], ends[k])
-            above, rest = self.chances[-1], SHORTER * (self.kinds[own] + 1)
-            here = above.copy()
-            here[live] = (self.counts[k][live] + rest * above[live]) / (self.before[k - 1] + rest)
-            self.gains[own] = np.log2(here[live] / above[live])
-            self.chances.append(here)
-
-    def numbers(self, step: int) -> np.ndarray:
-        """What this chunk adds to the answer about each of its keys."""
-        if step <= DEPTH:
-            return np.bincount(self.of, self.trained[self.live[step]], len(self.keys)).astype(np.int32)
-        if step == _KINDS:
-            return np.bincount(self.of, np.concatenate(self.new[1:]), len(self.keys)).astype(np.int32)
-        learned = self.trained[np.concatenate(self.live[1:])]
-        return np.bincount(self.of, self.gains * learned, len(self.keys)).astype(np.float32)
-
-    def scores(self) -> np.ndarray:
-        """Log10 chance of each token in the longest context kept."""
-        bits = GAIN * self.kinds * np.log2(np.concatenate(self.before) + 1) / 2
-        kept = self._answers(_SAVED, np.float32)[self.of] >= bits
-        best, start = self.chances[0].copy(), 0
-        for live, chances in zip(self.live[1:], self.chances[1:], strict=True):
-            chosen = live[kept[start:start + len(live)]]
-            best[chosen] = chances[chosen]
-            start += len(live)
-        return np.log10(best)
+                often = np.bincount(context, self.used[live])[context] >= LEAST if len(live) else there[:0]
+                live, context = live[often], context[often]
+            if not len(live):
+                break
+            runs, run = np.unique(context * size + self.word[live], return_inverse=True)
+            times, of = np.bincount(run, self.used[live]), runs // size
+            total, kinds = np.bincount(of, times), np.bincount(of, times > 0)
+            rest = SHORTER * (kinds + 1)
+            here = (times[run] + rest[context] * above[live]) / (total + rest)[context]
+            saved = np.bincount(context, self.used[live] * np.log2(here / above[live]), len(total))
+            kept = (saved >= GAIN * kinds * np.log2(total + 1) / 2)[context]
+            if not k and len(followers):
+                wide = np.flatnonzero(self.wide[before[live]])
+                here[wide], kept[wide] = self._look_up(followers, before[live[wide]], self.word[live[wide]])
+            best[live[kept]] = here[kept]
+            above[live] = here
+        return best
 
+    def _look_up(self, followers: pa.Table, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = [np.searchsorted(self.names, followers[c].to_numpy().view(np.uint64)) for c in ("before", "word")]
+        keys = known[0] * len(self.names) + known[1]
+        order = np.argsort(keys)
+        at = order[np.searchsorted(keys[order], before * len(self.names) + word)]
+        return followers["chance"].to_numpy()[at], followers["kept"].to_numpy()[at]
 
-def _count(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Twice the total of each key, plus one for the first chunk that has it in training."""
-    out = 2 * _total(numbers, firsts, lengths)
-    trained = np.flatnonzero(numbers > 0)
-    key = np.repeat(np.arange(len(firsts)), lengths)[trained]
-    out[trained[np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]]] += 1
-    return out
 
+def _weigh(parts: DataFrame) -> DataFrame:
+    """Chances after words with split branches, for each range that asks, and whether they are kept."""
+    pairs = parts.groupBy("before", "word").agg(
+        F.sum("used").alias("used"), F.max("total").alias("total"), F.max("usual").alias("usual"))
+    rest = SHORTER * (F.col("kinds") + 1)
+    pairs = pairs.join(pairs.groupBy("before").agg(F.count_if(F.col("used") > 0).alias("kinds")), "before").withColumn(
+        "chance", (F.col("used") + rest * F.col("usual")) / (F.col("total") + rest))
+    bits = GAIN * F.max("kinds") * F.log2(F.max("total") + 1) / 2
+    kept = pairs.groupBy("before").agg(
+        (F.sum(F.col("used") * F.log2(F.col("chance") / F.col("usual"))) >= bits).alias("kept"))
+    return parts.select("range", "before", "word").join(
+        pairs.join(kept, "before").select("before", "word", "chance", "kept"), ["before", "word"])
 
-def _total(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    kind = np.int64 if numbers.dtype == np.int32 else np.float64
-    return np.repeat(np.add.reduceat(numbers, firsts, dtype=kind), lengths)
+
+def _count(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.add.reduceat(numbers, firsts, dtype=np.int64), lengths)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
@@ -149,6 +207,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (*added, text_col.lower())]
     chunks, ranges = count_chunks(docs, text_col)
+    split = pooling.RANGE_BYTES // 32 + 1  # about a quarter of the words of a range
     # Documents and answers are dealt alike, so that each is shuffled only once for all questions.
     parts = min(chunks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_chunk = in_chunks(docs.select(
@@ -156,46 +215,57 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
         F.coalesce(train, F.lit(False)).alias(_TRAIN), F.struct(*kept).alias("_rest")),
         "_id", chunks).repartition(parts, "chunk").groupBy("chunk")
 
+    def ask_words(key: tuple, rows: pa.Table) -> pa.Table:
+        chunk = _Chunk(rows)
+        return ask(key[0].as_py(), chunk.names, chunk.used(), ranges)
+
     def count_kinds(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
         numbers = np.frombuffer(b"".join(rows["numbers"].to_pylist()), np.int32)
         return pa.table({"words": [int(numbers.sum(dtype=np.int64))],
                          "kinds": [len(np.unique(keys[numbers > 0]))]})
 
-    def question(step: int):
-        def first(key: tuple, rows: pa.Table) -> pa.Table:
-            return of(key, rows, None)
+    def ask_runs(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = _Runs(_Chunk(rows), answers_of(answers, np.int64), ranges, split)
+        return runs.packed(key[0].as_py(), answers["whole"][0].as_py(), split)
 
-        def of(key: tuple, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
-            chunk = _Chunk(rows, answers, step)
-            return ask(key[0].as_py(), chunk.keys, chunk.numbers(step), ranges)
-        return of if step else first
+    def grow(rows: pa.Table, followers: pa.Table) -> pa.Table:
+        branches = _Branches(rows)
+        chances = np.log10(branches.chances(followers)).astype(np.float32)
+        return pa.table({"range": branches.rows["range"], "chunk": branches.rows["chunk"], "answers": pa.array(
+            [part.tobytes() for part in np.split(chances, branches.ends[:-1])], pa.binary())})
 
-    asked = by_chunk.applyInArrow(question(0), ASKED)
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, texts = _Chunk(rows), len(rows)
+        of_words = answers.filter(pc.equal(answers["step"], 0))
+        counts, whole = answers_of(of_words, np.int64), of_words["whole"][0].as_py()
+        runs = _Runs(chunk, counts, ranges, split)
+        # Half a count is left for words that neither training nor these texts have.
+        best = np.log10((counts + 0.5) / (whole + 0.5))[chunk.word]
+        found = np.empty(len(runs.order))
+        found[runs.order] = answers_of(answers.filter(pc.equal(answers["step"], 1)), np.float32)
+        best[runs.asked] = found[runs.of]
+        base = np.log10((counts + 0.5) / whole)[chunk.word]
+        return pa.table({
+            "_rest": nullable(column(rows, "_rest")), "n_tokens": pa.array(chunk.sizes, pa.int64()),
+            "n_known": pa.array(np.bincount(chunk.text, counts[chunk.word] > 0, texts).astype(np.int64)),
+            "train_tokens": pa.array([of_words["train_tokens"][0].as_py()] * texts, pa.int64()),
+            "base_score": pa.array(np.bincount(chunk.text, base, texts)),
+            "score": pa.array(np.bincount(chunk.text, best, texts))})
+
+    asked = by_chunk.applyInArrow(ask_words, ASKED)
     totals = asked.groupBy("range").applyInArrow(count_kinds, "words long, kinds long").agg(
         F.coalesce(F.sum("words"), F.lit(0)).alias("train_tokens"),
         (F.coalesce(F.sum("words"), F.lit(0)) + 0.5 * (F.coalesce(F.sum("kinds"), F.lit(0)) + 1))
         .cast("double").alias("whole"))
-    answers = attach_totals(answer(asked, _count, np.int32, np.int64), totals).withColumn(
+    counts = attach_totals(answer(asked, _count, np.int32, np.int64), totals).withColumn(
         "step", F.lit(0)).repartition(parts, "chunk")
-    for step in range(1, _SAVED + 1):
-        asked = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(question(step), ASKED)
-        own = (answer(asked, _count, np.int32, np.int64) if step <= DEPTH
-               else answer(asked, _total, np.int32, np.int64) if step == _KINDS
-               else answer(asked, _total, np.float32, np.float32))
-        answers = answers.unionByName(own.withColumn("step", F.lit(step)).repartition(parts, "chunk"),
-                                      allowMissingColumns=True)
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = _Chunk(rows, answers, _SAVED + 1)
-        texts = len(chunk.sizes)
-        return pa.table({
-            "_rest": nullable(column(rows, "_rest")), "n_tokens": pa.array(chunk.sizes, pa.int64()),
-            "n_known": pa.array(np.bincount(chunk.text, chunk.counts[0] > 0, texts).astype(np.int64)),
-            "train_tokens": pa.array([pc.max(answers["train_tokens"]).as_py()] * texts, pa.int64()),
-            "base_score": pa.array(np.bincount(chunk.text, chunk.base, texts)),
-            "score": pa.array(np.bincount(chunk.text, chunk.scores(), texts))})
-
+    runs = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(ask_runs, _RUNS)
+    followers = _weigh(runs.groupBy("range").applyInArrow(lambda rows: _Branches(rows).followers(), _FOLLOWERS))
+    chances = runs.groupBy("range").cogroup(followers.groupBy("range")).applyInArrow(
+        grow, "range int, chunk long, answers binary")
+    answers = counts.unionByName(chances.withColumn("step", F.lit(1)).repartition(parts, "chunk"),
+                                 allowMissingColumns=True)
     rest = StructType([StructField(f.name, f.dataType) for f in docs.select(kept).schema])
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, StructType([
         StructField("_rest", rest), *[StructField(c, LongType()) for c in added[:3]],

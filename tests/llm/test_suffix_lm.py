@@ -1,15 +1,16 @@
 """Word-frequency scores against plain counting; the tree on held-out documents."""
 
+import random
 import re
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from math import log2, log10
 
 import pytest
 from pyspark.sql import functions as F
 
 from souk.llm import pooling
 from souk.llm.queries import text_likelihood
-from souk.llm.suffix_lm import score_texts
+from souk.llm.suffix_lm import DEPTH, GAIN, LEAST, SHORTER, score_texts
 from tests.conftest import tables
 
 
@@ -29,6 +30,56 @@ def check(rows, found):
     assert [f[4] for f in found] == pytest.approx([e[4] for e in expected], abs=1e-6)
 
 
+def contexts(words, i):
+    """The runs of up to DEPTH tokens before token i; the end mark comes before the first one."""
+    for k in range(1, min(DEPTH, i + 1) + 1):
+        yield (None, *words)[i + 1 - k:i + 1]
+
+
+def plain_scores(rows):
+    """The tree of all contexts in one dictionary, and each text's score by it."""
+    after, counts, pairs = defaultdict(Counter), Counter(), []
+    for i, text, train in rows:
+        words = tuple(tokens(text))
+        for at, word in enumerate(words):
+            counts[word] += train
+            pairs += [(context, word, train) for context in contexts(words, at)]
+    for context, word, train in pairs:
+        after[context][word] += train
+    whole = sum(counts.values()) + 0.5 * (sum(n > 0 for n in counts.values()) + 1) + 0.5
+    totals = {c: sum(words.values()) for c, words in after.items()}
+
+    def chance(context, word):
+        if not context:
+            return (counts[word] + 0.5) / whole
+        rest = SHORTER * (sum(n > 0 for n in after[context].values()) + 1)
+        return (after[context][word] + rest * chance(context[1:], word)) / (totals[context] + rest)
+
+    def keeps(context):
+        kinds = sum(n > 0 for n in after[context].values())
+        saved = sum(n * log2(chance(context, w) / chance(context[1:], w)) for w, n in after[context].items())
+        return totals[context] >= LEAST and saved >= GAIN * kinds * log2(totals[context] + 1) / 2
+
+    kept = {c for c in after if keeps(c)}
+    return {i: sum(log10(chance(next((c for c in reversed([*contexts(words, at)]) if c in kept), ()), word))
+                   for at, word in enumerate(words)) for i, text, _ in rows for words in [tokens(text)]}, kept
+
+
+@pytest.mark.parametrize("chunk_bytes, range_bytes", [(1 << 20, 1 << 20), (3000, 9000), (700, 300)])
+def test_scores_equal_a_tree_in_one_place(spark, monkeypatch, chunk_bytes, range_bytes):
+    monkeypatch.setattr(pooling, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(pooling, "RANGE_BYTES", range_bytes)  # small ranges split the branches of most words
+    rng = random.Random(3)
+    phrases = [[f"w{int(rng.paretovariate(0.8)) % 60}" for _ in range(rng.randrange(2, 9))] for _ in range(40)]
+    rows = [(i, " ".join(w for _ in range(rng.randrange(12)) for w in rng.choice(phrases)), rng.random() < 0.8)
+            for i in range(300)]
+    expected, kept = plain_scores(rows)
+    assert {len(c) for c in kept} == {1, 2, 3}
+    docs = spark.createDataFrame(rows, "doc_id int, text string, used boolean")
+    found = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("used")).collect()}
+    assert found == pytest.approx(expected, rel=1e-5, abs=1e-5)
+
+
 @pytest.mark.parametrize("trained", [True, False])
 def test_odd_rows(spark, monkeypatch, trained):
     monkeypatch.setattr(pooling, "CHUNK_BYTES", 40)
