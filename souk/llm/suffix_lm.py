@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from souk.llm import pooling
-from souk.llm.pooling import (
-    ASKED, answer, answers_of, ask, column, count_chunks, in_chunks, nullable)
+from souk.llm.pooling import ASKED, ask, column, count_chunks, in_chunks, nullable
 from souk.llm.words import BLANK_PARTED, Words, mix
 from souk.operators.totals import attach_totals
 
@@ -36,16 +35,51 @@ GAIN = 3.0
 LEAST = 2
 #: Weight of the shorter context's chances, for each kind of word seen and one more.
 SHORTER = 3
-_NONE, _END = np.uint64(0), np.uint64(1)  # no word; the end of a text, which also comes before its first word
+#: Chunks and ranges are larger than for other questions, as each chunk lists its words for each range.
+CHUNKS_IN_ONE, RANGES_IN_ONE = 4, 2
+_END = np.uint64(1)  # in place of a word's hash: the end of a text, which also comes before its first word
+_NONE = 0  # in place of a word's number: no word
+_STEPS = 1 << 16  # log10 chances are answered in steps of 1/65536
 _TRAIN, _TEXT = "_train", "_text"
+_COUNTS = "range int, chunk long, places binary, counts binary"
 _RUNS = "range int, chunk long, whole double, split long, names binary, counts binary, runs binary, used binary"
 _FOLLOWERS = "range int, before long, word long, used long, total long, usual double"
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers; small ones take few bytes, as the first bytes of all stand together."""
+    numbers = numbers.astype(np.int64)
+    planes = (numbers << 1 ^ numbers >> 63).view(np.uint8).reshape(-1, 8).T  # the sign comes last
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True)
+    numbers = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return (numbers >> np.uint64(1)).view(np.int64) ^ -(numbers & np.uint64(1)).view(np.int64)
+
+
+def _count_words(rows: pa.Table) -> pa.Table:
+    """How often training has each word of a range, and its place among them, for all chunks that ask."""
+    names = [np.frombuffer(p, np.uint64) for p in rows["keys"].to_pylist()]
+    used = np.frombuffer(b"".join(rows["numbers"].to_pylist()), np.int32)
+    place = np.unique(np.concatenate(names), return_inverse=True)[1]
+    counts = np.bincount(place, used).astype(np.int64)
+    own = np.split(place, np.cumsum([len(n) for n in names])[:-1])
+    return pa.table({"range": rows["range"], "chunk": rows["chunk"],
+                     "places": pa.array([_pack(np.diff(p, prepend=0)) for p in own], pa.binary()),
+                     "counts": pa.array([_pack(counts[p]) for p in own], pa.binary())})
+
+
 class _Chunk:
-    """Tokens of some texts, as numbers of the words in ``names``."""
+    """Tokens of some texts, as places of their words in ``names``.
 
-    def __init__(self, rows: pa.Table):
+    With answers, ``counts`` has how often training has each word, and ``numbers`` a
+    number for it that is the same in all chunks.
+    """
+
+    def __init__(self, rows: pa.Table, answers: pa.Table | None = None):
         words = Words(column(rows, _TEXT), BLANK_PARTED)
         self.sizes = words.counts + 1
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -53,6 +87,11 @@ class _Chunk:
         tokens = np.full(len(self.text), _END, np.uint64)
         tokens[np.arange(len(words)) + words.text] = words.hashes
         self.names, self.word = np.unique(tokens, return_inverse=True)
+        if answers is not None:
+            parts = answers.select(["range", "places", "counts"]).sort_by("range").to_pylist()
+            self.counts = np.concatenate([_unpack(p["counts"]) for p in parts])
+            self.numbers = np.concatenate([
+                (p["range"] << 32) + 1 + np.cumsum(_unpack(p["places"])) for p in parts])
 
     def used(self) -> np.ndarray:
         """How often training has each word here."""
@@ -66,9 +105,9 @@ class _Runs:
     ``order`` sorts the runs by the range of their branch.
     """
 
-    def __init__(self, chunk: _Chunk, counts: np.ndarray, ranges: int, split: int):
+    def __init__(self, chunk: _Chunk, ranges: int, split: int):
         none, end = len(chunk.names), np.searchsorted(chunk.names, _END)
-        seen, inside, before = np.append(counts >= LEAST, False), True, []
+        seen, inside, before = np.append(chunk.counts >= LEAST, False), True, []
         for k in range(1, DEPTH + 1):
             near = np.roll(chunk.word, k)
             before.append(np.where(inside & seen[near], near, none))
@@ -82,11 +121,12 @@ class _Runs:
         first = self.asked[first]
         self.runs = np.stack([chunk.word[first], *(b[first] for b in before)])
         self.used = np.bincount(self.of, chunk.trained[self.asked], len(first)).astype(np.int32)
-        self.names, self.counts = np.append(chunk.names, _NONE), np.append(counts, 0)
+        self.numbers, self.counts = np.append(chunk.numbers, _NONE), np.append(chunk.counts, 0)
+        hashes = np.append(chunk.names, np.uint64(0))
         word, near, next_near = self.runs[:3]
         parts = (self.counts[near] // split + 1).astype(np.uint64)
-        part = mix(self.names[np.where(near == end, word, next_near)]) % parts
-        self.range = ((mix(self.names[near] + part) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        part = mix(hashes[np.where(near == end, word, next_near)]) % parts
+        self.range = ((mix(hashes[near] + part) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         self.order = np.argsort(self.range, kind="stable")
 
     def packed(self, chunk: int, whole: float, split: int) -> pa.Table:
@@ -96,10 +136,10 @@ class _Runs:
         for a, b in zip(cuts, np.append(cuts, len(self.order))[1:], strict=True):
             own = self.order[a:b]
             listed, place = np.unique(self.runs[:, own], return_inverse=True)
-            names.append(self.names[listed].tobytes())
-            counts.append(self.counts[listed].tobytes())
-            runs.append(place.astype(np.uint16 if len(listed) <= 1 << 16 else np.uint32).tobytes())
-            used.append(self.used[own].tobytes())
+            names.append(_pack(np.diff(self.numbers[listed], prepend=0)))
+            counts.append(_pack(self.counts[listed]))
+            runs.append(_pack(place.ravel()))
+            used.append(_pack(self.used[own]))
         return pa.table({
             "range": pa.array(ranges.astype(np.int32)), "chunk": pa.array([chunk] * len(ranges), pa.int64()),
             "whole": pa.array([whole] * len(ranges), pa.float64()),
@@ -113,15 +153,15 @@ class _Branches:
 
     def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by("chunk")  # a task that runs again must answer the same
-        names = [np.frombuffer(p, np.uint64) for p in self.rows["names"].to_pylist()]
-        used = [np.frombuffer(p, np.int32) for p in self.rows["used"].to_pylist()]
+        names = [np.cumsum(_unpack(p)) for p in self.rows["names"].to_pylist()]
+        used = [_unpack(p) for p in self.rows["used"].to_pylist()]
         self.names, place = np.unique(np.concatenate(names), return_inverse=True)
         self.counts = np.zeros(len(self.names), np.int64)
-        self.counts[place] = np.frombuffer(b"".join(self.rows["counts"].to_pylist()), np.int64)
+        self.counts[place] = np.concatenate([_unpack(p) for p in self.rows["counts"].to_pylist()])
         self.ends = np.cumsum([len(u) for u in used])
         places = np.split(place, np.cumsum([len(n) for n in names])[:-1])
-        runs = [p[np.frombuffer(r, f"u{len(r) // (DEPTH + 1) // len(u)}").reshape(DEPTH + 1, -1)]
-                for p, r, u in zip(places, self.rows["runs"].to_pylist(), used, strict=True)]
+        runs = [p[_unpack(r).reshape(DEPTH + 1, -1)]
+                for p, r in zip(places, self.rows["runs"].to_pylist(), strict=True)]
         self.word, *self.before = np.concatenate(runs, axis=1)
         self.used = np.concatenate(used)
         self.usual = (self.counts + 0.5) / (self.rows["whole"][0].as_py() + 0.5)
@@ -135,7 +175,7 @@ class _Branches:
         before, word = np.divmod(pairs, len(self.names))
         return pa.table({
             "range": pa.array([self.rows["range"][0].as_py()] * len(pairs), pa.int32()),
-            "before": self.names[before].view(np.int64), "word": self.names[word].view(np.int64),
+            "before": self.names[before], "word": self.names[word],
             "used": np.bincount(of, self.used[own], len(pairs)).astype(np.int64),
             "total": self.counts[before], "usual": self.usual[word]})
 
@@ -168,7 +208,7 @@ class _Branches:
         return best
 
     def _look_up(self, followers: pa.Table, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = [np.searchsorted(self.names, followers[c].to_numpy().view(np.uint64)) for c in ("before", "word")]
+        known = [np.searchsorted(self.names, followers[c].to_numpy()) for c in ("before", "word")]
         keys = known[0] * len(self.names) + known[1]
         order = np.argsort(keys)
         at = order[np.searchsorted(keys[order], before * len(self.names) + word)]
@@ -189,10 +229,6 @@ def _weigh(parts: DataFrame) -> DataFrame:
         pairs.join(kept, "before").select("before", "word", "chance", "kept"), ["before", "word"])
 
 
-def _count(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(np.add.reduceat(numbers, firsts, dtype=np.int64), lengths)
-
-
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``docs`` without the text, but with the score of each text.
@@ -207,6 +243,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (*added, text_col.lower())]
     chunks, ranges = count_chunks(docs, text_col)
+    chunks, ranges = -(-chunks // CHUNKS_IN_ONE), -(-ranges // RANGES_IN_ONE)
     split = pooling.RANGE_BYTES // 32 + 1  # about a quarter of the words of a range
     # Documents and answers are dealt alike, so that each is shuffled only once for all questions.
     parts = min(chunks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -226,24 +263,25 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
                          "kinds": [len(np.unique(keys[numbers > 0]))]})
 
     def ask_runs(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        runs = _Runs(_Chunk(rows), answers_of(answers, np.int64), ranges, split)
+        runs = _Runs(_Chunk(rows, answers), ranges, split)
         return runs.packed(key[0].as_py(), answers["whole"][0].as_py(), split)
 
     def grow(rows: pa.Table, followers: pa.Table) -> pa.Table:
         branches = _Branches(rows)
-        chances = np.log10(branches.chances(followers)).astype(np.float32)
+        chances = np.round(np.log10(branches.chances(followers)) * _STEPS)
         return pa.table({"range": branches.rows["range"], "chunk": branches.rows["chunk"], "answers": pa.array(
-            [part.tobytes() for part in np.split(chances, branches.ends[:-1])], pa.binary())})
+            [_pack(part) for part in np.split(chances, branches.ends[:-1])], pa.binary())})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, texts = _Chunk(rows), len(rows)
-        of_words = answers.filter(pc.equal(answers["step"], 0))
-        counts, whole = answers_of(of_words, np.int64), of_words["whole"][0].as_py()
-        runs = _Runs(chunk, counts, ranges, split)
+        of_words = answers.filter(pc.is_null(answers["answers"]))
+        of_runs = answers.filter(pc.is_valid(answers["answers"])).sort_by("range")
+        chunk, texts, whole = _Chunk(rows, of_words), len(rows), of_words["whole"][0].as_py()
+        counts, runs = chunk.counts, _Runs(chunk, ranges, split)
         # Half a count is left for words that neither training nor these texts have.
         best = np.log10((counts + 0.5) / (whole + 0.5))[chunk.word]
         found = np.empty(len(runs.order))
-        found[runs.order] = answers_of(answers.filter(pc.equal(answers["step"], 1)), np.float32)
+        found[runs.order] = np.concatenate([
+            np.zeros(0, np.int64), *map(_unpack, of_runs["answers"].to_pylist())]) / _STEPS
         best[runs.asked] = found[runs.of]
         base = np.log10((counts + 0.5) / whole)[chunk.word]
         return pa.table({
@@ -258,14 +296,13 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
         F.coalesce(F.sum("words"), F.lit(0)).alias("train_tokens"),
         (F.coalesce(F.sum("words"), F.lit(0)) + 0.5 * (F.coalesce(F.sum("kinds"), F.lit(0)) + 1))
         .cast("double").alias("whole"))
-    counts = attach_totals(answer(asked, _count, np.int32, np.int64), totals).withColumn(
-        "step", F.lit(0)).repartition(parts, "chunk")
+    counts = attach_totals(asked.groupBy("range").applyInArrow(_count_words, _COUNTS), totals).repartition(
+        parts, "chunk")
     runs = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(ask_runs, _RUNS)
     followers = _weigh(runs.groupBy("range").applyInArrow(lambda rows: _Branches(rows).followers(), _FOLLOWERS))
     chances = runs.groupBy("range").cogroup(followers.groupBy("range")).applyInArrow(
         grow, "range int, chunk long, answers binary")
-    answers = counts.unionByName(chances.withColumn("step", F.lit(1)).repartition(parts, "chunk"),
-                                 allowMissingColumns=True)
+    answers = counts.unionByName(chances.repartition(parts, "chunk"), allowMissingColumns=True)
     rest = StructType([StructField(f.name, f.dataType) for f in docs.select(kept).schema])
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, StructType([
         StructField("_rest", rest), *[StructField(c, LongType()) for c in added[:3]],
