@@ -97,18 +97,18 @@ def _search(grams: Broadcast) -> Callable[[Column], Column]:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10,
                        text_col: str = "text", item_col: str = "item_id",
-                       block_words: int = 200_000) -> DataFrame:
-    """``docs`` with a column ``contamination``: n_words, hit (word numbers from 0), items.
+                       block_words: int = 200_000, into: str = "contamination") -> DataFrame:
+    """``docs`` with a column ``into``: n_words, hit (word numbers from 0), items.
 
     Words are digits, lower-case letters and characters outside ASCII. A word is
     hit if it lies in a window of ``n`` words that also stands in a benchmark
     item; an item of fewer words, but not none, is one window. ``items`` are the
     ids of those items as strings, sorted; a null id is not listed. Null text has
-    no words. An input column named ``contamination`` is replaced.
+    no words. An input column of that name is replaced.
     """
     spark = docs.sparkSession
     none = F.expr(f"cast(null as {_FOUND})")
-    docs = docs.withColumn("contamination", none)
+    docs = docs.withColumn(into, none)
     for k, (ids, texts) in enumerate(_blocks(benchmark, item_col, "text", block_words)):
         if k:  # one block's set at a time in the executors' memory
             ensure_checkpoint_dir(spark)
@@ -117,11 +117,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10,
 
         found = _search(grams)(F.col(text_col))
         if k:
-            old = F.col("contamination")
+            old = F.col(into)
             found = F.struct(old["n_words"].alias("n_words"),
                              F.array_sort(F.array_union(old["hit"], found["hit"])).alias("hit"),
                              F.array_sort(F.array_union(old["items"], found["items"])).alias("items"))
-        docs = docs.withColumn("contamination", found)
+        docs = docs.withColumn(into, found)
     return docs
 
 
@@ -148,12 +148,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """``docs`` without the benchmark's passages, in the same columns.
 
     ``remove`` is "documents", to drop every document that holds one, or "spans",
-    to cut out the words hit and what stands between them.
+    to cut out the words hit and what stands between them. Null texts hold no
+    passage and stay.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be documents or spans, not {remove!r}")
-    found = find_contamination(docs, benchmark, n, text_col)
-    hit = F.col("contamination")["hit"]
+    found = find_contamination(docs, benchmark, n, text_col, into="_contamination")
+    hit = F.col("_contamination")["hit"]
     if remove == "documents":
         return found.where(F.size(hit) == 0).select(*docs.columns)
     return found.withColumn(text_col, _without_hits(F.col(text_col), hit)).select(*docs.columns)

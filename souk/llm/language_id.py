@@ -91,12 +91,13 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(langs, ContextTree(keys, counts, DEPTH))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``language``: lang_pred, score (0 to 1) and bits per byte.
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                      into: str = "language") -> DataFrame:
+    """``docs`` with a column ``into``: lang_pred, score (0 to 1) and bits per byte.
 
     A text that is null, empty or without any letter is ``und`` with score 0. Of
     languages that code a text equally well, the first by name is taken. An input
-    column named ``language`` is replaced.
+    column of that name is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -108,15 +109,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
              pa.array(columns[2], pa.float64())], ["lang_pred", "score", "bits"])
 
-    return docs.withColumn("language", predict(F.col(text_col)))
+    return docs.withColumn(into, predict(F.col(text_col)))
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` whose text is in one of the model's languages.
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                         lang_col: str | None = None) -> DataFrame:
+    """``docs`` whose text is in one of the model's languages, in the same columns.
 
-    Rejected are texts without letters, and texts whose best language needs over
-    eight bits a byte: the plain bytes are shorter, so no language predicts them.
+    Rejected are null texts, texts without letters, and texts whose best language needs
+    over eight bits a byte: the plain bytes are shorter, so no language predicts them.
+    Where ``lang_col`` is null, it is filled with the language found.
     """
-    found = identify_language(docs, model, text_col)
-    return found.where((F.col("language")["lang_pred"] != UNKNOWN)
-                       & (F.col("language")["bits"] <= 8)).select(*docs.columns)
+    found = identify_language(docs, model, text_col, into="_language")
+    own = F.col("_language")
+    found = found.where((own["lang_pred"] != UNKNOWN) & (own["bits"] <= 8))
+    if lang_col:
+        found = found.withColumn(lang_col, F.coalesce(lang_col, own["lang_pred"]))
+    return found.select(*docs.columns)

@@ -35,8 +35,8 @@ GAIN = 3.0
 LEAST = 2
 #: Weight of the shorter context's chances, for each kind of word seen and one more.
 SHORTER = 3
-#: Chunks and ranges are larger than for other questions, as each chunk lists its words for each range.
-CHUNKS_IN_ONE, RANGES_IN_ONE = 4, 2
+#: Chunks are larger than for other questions, as each lists its words for each range.
+CHUNKS_IN_ONE = 4
 _END = np.uint64(1)  # in place of a word's hash: the end of a text, which also comes before its first word
 _NONE = 0  # in place of a word's number: no word
 _STEPS = 1 << 16  # log10 chances are answered in steps of 1/65536
@@ -243,7 +243,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (*added, text_col.lower())]
     chunks, ranges = count_chunks(docs, text_col)
-    chunks, ranges = -(-chunks // CHUNKS_IN_ONE), -(-ranges // RANGES_IN_ONE)
+    chunks = -(-chunks // CHUNKS_IN_ONE)
     split = pooling.RANGE_BYTES // 32 + 1  # about a quarter of the words of a range
     # Documents and answers are dealt alike, so that each is shuffled only once for all questions.
     parts = min(chunks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
