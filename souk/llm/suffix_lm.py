@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -219,14 +219,14 @@ def _weigh(parts: DataFrame) -> DataFrame:
     """Chances after words with split branches, for each range that asks, and whether they are kept."""
     pairs = parts.groupBy("before", "word").agg(
         F.sum("used").alias("used"), F.max("total").alias("total"), F.max("usual").alias("usual"))
+    of_word = Window.partitionBy("before")  # at most one row for each different word
     rest = SHORTER * (F.col("kinds") + 1)
-    pairs = pairs.join(pairs.groupBy("before").agg(F.count_if(F.col("used") > 0).alias("kinds")), "before").withColumn(
+    pairs = pairs.withColumn("kinds", F.count_if(F.col("used") > 0).over(of_word)).withColumn(
         "chance", (F.col("used") + rest * F.col("usual")) / (F.col("total") + rest))
-    bits = GAIN * F.max("kinds") * F.log2(F.max("total") + 1) / 2
-    kept = pairs.groupBy("before").agg(
-        (F.sum(F.col("used") * F.log2(F.col("chance") / F.col("usual"))) >= bits).alias("kept"))
+    saved = F.sum(F.col("used") * F.log2(F.col("chance") / F.col("usual"))).over(of_word)
+    bits = GAIN * F.col("kinds") * F.log2(F.col("total") + 1) / 2
     return parts.select("range", "before", "word").join(
-        pairs.join(kept, "before").select("before", "word", "chance", "kept"), ["before", "word"])
+        pairs.select("before", "word", "chance", (saved >= bits).alias("kept")), ["before", "word"])
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
