@@ -109,7 +109,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
              pa.array(columns[2], pa.float64())], ["lang_pred", "score", "bits"])
 
-    return docs.withColumn(into, predict(F.col(text_col)))
+    # Spark repeats the call of a deterministic function for each place that uses its result.
+    return docs.withColumn(into, predict.asNondeterministic()(F.col(text_col)))
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",

@@ -1,5 +1,7 @@
 """Language identification on held-out documents and on odd texts."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from souk.llm.language_id import identify_language, keep_known_languages, train_languages
@@ -36,3 +38,11 @@ def test_without_labels_everything_is_unknown(spark):
     model = train_languages(none)
     assert identify_language(docs, model).first()["language"]["lang_pred"] == "und"
     assert identify_language(none, model).count() == 0
+
+
+def test_each_text_is_read_once(spark):
+    docs = spark.createDataFrame([(1, "the hat", "en"), (2, "die Katze", None)], "doc_id int, text string, lang string")
+    kept = keep_known_languages(docs, train_languages(docs), lang_col="lang")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[", plan)) == 1
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: "en", 2: "en"}
