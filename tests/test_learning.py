@@ -165,3 +165,23 @@ def test_assembled_features_are_scaled_and_encoded(spark):
     assert np.all(np.isclose(numerics.std(axis=0), 1, atol=1e-6) | np.isclose(numerics.std(axis=0), 0))
     categories = rows[:, len(features.NUMERIC_FEATURES):]
     assert set(np.unique(categories)) == {0.0, 1.0} and np.all(categories.sum(axis=1) == 2)
+
+
+def test_statistics_build_the_model_table_once(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(state):
+        built.add(1)
+        return state
+
+    rows = spark.createDataFrame([("SP", "toys"), ("RJ", None), ("SP", "toys")], features.CATEGORICAL_FEATURES)
+    numbers = [F.length(counted("customer_state")).cast("double").alias(features.NUMERIC_FEATURES[0]),
+               *[F.lit(1.0).alias(c) for c in features.NUMERIC_FEATURES[1:]]]
+    monkeypatch.setattr(q, "low_review_dataset", lambda spark, tables_dir: rows.select(
+        counted("customer_state").alias("customer_state"), "main_product_category", *numbers))
+    assert [r.indicator for r in q.one_hot_encode(spark, "").collect()] == [
+        "customer_state_RJ", "customer_state_SP", "main_product_category_toys"]
+    assert built.value == 3
+    assert q.standard_scale(spark, "").first()["mean"] == 2.0
+    assert built.value == 6
