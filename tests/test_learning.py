@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from souk import queries as q
 from souk.learning import evaluation, features, models
+from souk.marketplace import Marketplace
 from tests.conftest import tables
+from tests.fixtures import edge_case_rows, write_raw_tables
 
 
 def _scored(spark, rows):
@@ -185,3 +187,22 @@ def test_statistics_build_the_model_table_once(spark, monkeypatch):
     assert built.value == 3
     assert q.standard_scale(spark, "").first()["mean"] == 2.0
     assert built.value == 6
+
+
+def test_model_table_joins_customers_once_and_counts_repeated_orders(spark, scratch_dir):
+    # Made-up rows: an order with two statuses, a customer and a seller that are listed twice.
+    rows = edge_case_rows()
+    rows["order_headers"].append(("o1", "c1", "shipped", *rows["order_headers"][0][3:]))
+    rows["customers"].append(("c2", "u1", "01001", "Santos", "sp"))
+    rows["sellers"] = [("s1", "01001", "Sao Paulo", "sp"), ("s1", "01002", "Santos", "sp")]
+    rows["payments"] = [("o1", 1, "boleto", 1, "0.10"), ("o1", 2, "boleto", 4, "0.20"), ("o2", 1, "boleto", 2, "9.90")]
+    d = write_raw_tables(spark, scratch_dir, rows)
+    table, m = q.low_review_dataset(spark, d), Marketplace(spark, d)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "customer_unique_id" in line for line in plan.splitlines()) == 1
+
+    by_facts = table.select("order_id").join(features.order_basket_features(m.fact_items), "order_id", "left").join(
+        features.order_payment_features(m.fact_payments), "order_id", "left")
+    found = table.select(*by_facts.columns).collect()
+    assert sorted(map(str, found)) == sorted(map(str, by_facts.collect()))
+    assert {r.order_id: r.total_items for r in found} == {"o1": 8, "o2": 8, "o4": None}
