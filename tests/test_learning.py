@@ -206,3 +206,15 @@ def test_model_table_joins_customers_once_and_counts_repeated_orders(spark, scra
     found = table.select(*by_facts.columns).collect()
     assert sorted(map(str, found)) == sorted(map(str, by_facts.collect()))
     assert {r.order_id: r.total_items for r in found} == {"o1": 8, "o2": 8, "o4": None}
+
+
+def test_indicators_take_one_expression_however_many_categories(spark):
+    names = [f"cat{i:03d}" for i in range(300)]
+    numbers = dict.fromkeys(features.NUMERIC_FEATURES, 1.0)
+    fitted = features.FittedFeatures(numbers, numbers, numbers, {"customer_state": "SP", "main_product_category": None},
+                                     {"customer_state": ["RJ", "SP"], "main_product_category": names})
+    row = spark.createDataFrame([(*[3.0] * len(numbers), None, "cat007")], ", ".join(
+        [*(f"{c} double" for c in numbers), *(f"{c} string" for c in features.CATEGORICAL_FEATURES)]))
+    encoded = fitted.transform(row, [])
+    assert encoded.first()["features"] == [2.0] * len(numbers) + [0.0, 1.0] + [float(n == "cat007") for n in names]
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") == 2
