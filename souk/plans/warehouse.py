@@ -144,21 +144,33 @@ def warehouse_layout(spark: SparkSession, clean_dir: str, namespace: str, locati
     return union_all(rows)
 
 
+#: What the exported analyses read of the facts that follow fact_orders.
+EXPORT_COLUMNS = {
+    "fact_order_items": [
+        "order_id", "order_status", "order_purchase_timestamp", "purchase_year_month", "price", "freight_value",
+        "item_total_value", "product_category_name_english", "is_delivered", "delivery_time_days",
+        "delivery_delay_days", "is_late_delivery"],
+    "fact_payments": ["order_id", "payment_type", "payment_value", "payment_installments"],
+    "fact_reviews": ["review_id", "order_id", "review_score", "is_low_review", "is_high_review", "delivery_delay_days"],
+}
+
+
 def export_analyses(m: Marketplace, out_dir: str) -> DataFrame:
     """Run the thirteen named analyses, write each as a headed CSV folder, return a manifest.
 
     The facts are written to the shared folder first, so the raw tables are cleaned once and
-    not for each analysis. Sorted results keep their order in the files: Spark writes a
+    not for each analysis: fact_orders, then what is needed of the facts that follow it. Sorted results keep their order in the files: Spark writes a
     globally sorted frame as ordered part files.
     """
     spark, facts = m.spark, job_dir(m.spark, "export_facts", fresh=True)
 
     def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{facts}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{facts}/{name}")
         return spark.read.parquet(f"{facts}/{name}")
 
-    fo, fi = stored("orders", m.fact_orders), stored("items", m.fact_items)
-    fp, fr = stored("payments", m.fact_payments), stored("reviews", m.fact_reviews)
+    fo = stored("fact_orders", m.fact_orders)
+    later = m.facts_after(fo)
+    fi, fp, fr = (stored(name, later[name].select(*columns)) for name, columns in EXPORT_COLUMNS.items())
     results = {
         "executive_kpis": analyses.executive_kpis(fo),
         "monthly_revenue": analyses.monthly_revenue(fi),

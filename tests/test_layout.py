@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from souk import queries as q
+from souk.marketplace import Marketplace
 from souk.plans import warehouse
 from souk.plans.layout import save_clustered, z_order_key
 from tests.conftest import tables
+from tests.fixtures import edge_case_rows, write_raw_tables
 
 
 def files_to_read(folder: str, column: str, value) -> int:
@@ -59,3 +61,14 @@ def test_buckets_follow_the_data(spark, scratch_dir, monkeypatch):
     rows = q.warehouse_layout(spark, tables("sf0.001")).collect()
     assert len(rows) == 8 and all(r["row_count"] for r in rows)
     assert {r["clustered_by"] is None for r in rows} == {True, False}
+
+
+def test_facts_follow_the_stored_order_fact(spark, scratch_dir):
+    m = Marketplace(spark, write_raw_tables(spark, f"{scratch_dir}/raw", edge_case_rows()))
+    m.fact_orders.write.parquet(f"{scratch_dir}/fact_orders")
+    later = m.facts_after(spark.read.parquet(f"{scratch_dir}/fact_orders"))
+    for name, expected in {"fact_order_items": m.fact_items, "fact_payments": m.fact_payments,
+                           "fact_reviews": m.fact_reviews}.items():
+        assert not any("customers.parquet" in f or "order_headers.parquet" in f for f in later[name].inputFiles())
+        assert later[name].schema == expected.schema
+        assert later[name].exceptAll(expected).isEmpty() and expected.exceptAll(later[name]).isEmpty()
