@@ -69,15 +69,16 @@ def clustered_facts(spark: SparkSession, clean_dir: str, namespace: str, locatio
     """Store the four facts of the clean tables for reports that filter; returns their layout and rows."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     m = Marketplace.from_clean(spark, clean_dir)
-    facts = {"fact_orders": m.fact_orders, "fact_order_items": m.fact_items, "fact_payments": m.fact_payments,
-             "fact_reviews": m.fact_reviews}
+    facts = {"fact_orders": m.fact_orders}
     files = stored_bytes(spark, clean_dir) // file_bytes + 1
     rows = []
     for name, columns in FILTER_COLUMNS.items():
         # Written plainly first: ranking and range finding read a fact several times.
-        facts[name].write.mode("overwrite").parquet(f"{location}/unsorted/{name}")
-        save_clustered(spark.read.parquet(f"{location}/unsorted/{name}"), f"{namespace}.{name}",
-                       f"{location}/{name}", columns, files)
+        facts[name].write.mode("overwrite").option("compression", "zstd").parquet(f"{location}/unsorted/{name}")
+        unsorted = spark.read.parquet(f"{location}/unsorted/{name}")
+        if name == "fact_orders":
+            facts |= m.facts_after(unsorted)
+        save_clustered(unsorted, f"{namespace}.{name}", f"{location}/{name}", columns, files)
         rows.append(spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit("purchase_year_month").alias("partitioned_by"),
             F.lit(", ".join(columns)).alias("clustered_by"), "row_count"))
